@@ -58,12 +58,12 @@ def max_id(*columns: tuple[DataFrame, str]) -> int:
     Each column is reduced by a partial and final aggregate; only one number per
     column reaches the driver.
     """
-    best = 0
-    for df, col in columns:
-        value = df.agg(F.max(F.col(col))).first()[0]
-        if value is not None and value > best:
-            best = int(value)
-    return best
+    parts = [df.agg(F.max(F.col(col)).cast("long").alias("m")) for df, col in columns]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    value = union.agg(F.max("m")).first()[0]
+    return 0 if value is None else int(value)
 
 
 def append_with_ids(rows: DataFrame, order: Sequence[Column | str], above: int, name: str = "id") -> DataFrame:
