@@ -52,6 +52,41 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "pos", b
     return staged.withColumn(name, F.lit(int(base)).cast("long") + offset + index + 1).drop("_part", "_mono")
 
 
+def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column | str], name: str = "pos") -> DataFrame:
+    """Add ``name`` = the 1-based rank of each row in ``order`` within its ``group``.
+
+    A window partitioned by the group would put a hot group (one owner with a
+    third of all rows) into a single task. Instead rows are range-partitioned on
+    ``(group, order)``, which splits a hot group over several partitions, and
+    checkpointed. Per (partition, group) the first row index and the row count
+    are aggregated (a table bounded by groups times partitions); a window over
+    those small rows gives each partition's offset inside the group.
+    """
+    from pyspark.sql import Window
+
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    checkpoint_root(df.sparkSession)
+    key = [F.col(group)] + order
+    staged = (
+        df.repartitionByRange(_partitions(df), *key)
+        .sortWithinPartitions(*key)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    pieces = staged.groupBy("_part", group).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    joined = staged.join(pieces.select("_part", group, "_first", "_before"), ["_part", group], "left")
+    if df.schema[group].nullable:
+        nulls = staged.where(F.col(group).isNull()).join(
+            pieces.where(F.col(group).isNull()).select("_part", "_first", "_before"), "_part"
+        )
+        joined = joined.where(F.col(group).isNotNull()).unionByName(nulls)
+    rank = F.col("_before") + (F.col("_mono") - F.col("_first")) + 1
+    return joined.withColumn(name, rank.cast("long")).drop("_part", "_mono", "_first", "_before")
+
+
 def max_id(*columns: tuple[DataFrame, str]) -> int:
     """Largest value over several id columns (0 if all are empty).
 
