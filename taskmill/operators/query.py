@@ -193,16 +193,18 @@ def user_subscriptions(users: DataFrame, user_topics: DataFrame, topics: DataFra
 
 
 def task_topic_lists(task_topics: DataFrame, topics: DataFrame) -> DataFrame:
-    """Each task's linked topic names, one per link, sorted by code point.
+    """Each task's linked topic names, one per link, sorted by code point (a NULL name first).
 
     Links to missing topics are dropped by the inner join. The aggregation is
-    keyed by task, so a hot topic does not concentrate work in one task.
+    keyed by task, so a hot topic does not concentrate work in one task; names
+    are wrapped in a struct so that a NULL name still counts as an entry.
     """
     named = topics.select(F.col("id").alias("topic_id"), "topic")
     return (
         task_topics.join(named, "topic_id")
         .groupBy("task_id")
-        .agg(F.sort_array(F.collect_list("topic")).alias("topics"))
+        .agg(F.sort_array(F.collect_list(F.struct("topic"))).alias("_t"))
+        .select("task_id", F.col("_t.topic").alias("topics"))
     )
 
 

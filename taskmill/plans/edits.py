@@ -221,8 +221,9 @@ newt AS (SELECT (SELECT m FROM mp) + row_number() OVER (ORDER BY topic) AS id, t
 allt AS (SELECT topic, min(id) AS id FROM (SELECT id, topic FROM topics UNION ALL SELECT id, topic FROM newt)
          WHERE topic IS NOT NULL GROUP BY topic)
 SELECT * FROM task_topics
-UNION
-SELECT r.task_id, allt.id FROM r JOIN allt ON allt.topic = r.topic
+UNION ALL
+SELECT * FROM (SELECT DISTINCT r.task_id, allt.id AS topic_id FROM r JOIN allt ON allt.topic = r.topic) n
+WHERE NOT EXISTS (SELECT 1 FROM task_topics x WHERE x.task_id = n.task_id AND x.topic_id = n.topic_id)
 """
 
 VALIDATE_CHANGE_REQUESTS_SQL = """

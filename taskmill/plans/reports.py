@@ -169,7 +169,7 @@ def task_topic_lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 TASK_TOPIC_LISTS_SQL = """
-SELECT tt.task_id, list_sort(list(p.topic)) AS topics
+SELECT tt.task_id, list_sort(list(p.topic), 'ASC', 'NULLS FIRST') AS topics
 FROM task_topics tt JOIN topics p ON p.id = tt.topic_id
 GROUP BY tt.task_id
 """
