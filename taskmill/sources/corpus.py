@@ -145,7 +145,7 @@ def _tree_source_class():
         def schema(self):
             return schema.SOURCE_FILES
 
-        def reader(self, schema_):
+        def reader(self, schema):
             return _TreeReader(self.options["path"])
 
     return TreeSource
