@@ -72,35 +72,106 @@ def duplicate_tasks(tasks: DataFrame) -> DataFrame:
     return located.join(groups, cond).select("id", "keep_id", "copies")
 
 
+_TASK_SETS = {
+    "total": [],
+    "status": ["status"],
+    "priority": ["priority"],
+    "created": ["_has_created", "_created_day"],
+    "due": ["due_date"],
+    "completed": ["_has_completed", "_completed_day"],
+    "users": ["user_id"],
+}
+
+
+def task_sections(tasks: DataFrame, today_text: str) -> DataFrame:
+    """The per-task counts of the report from one scan of ``tasks``.
+
+    One aggregate over grouping sets (total, status, priority, creation day,
+    due text, completion day, owner id) replaces seven scans; the expanded rows
+    are combined by partial aggregation before the shuffle. ``_set`` names the
+    grouping set of each output row.
+    """
+    from taskmill.functions.dates import task_day
+
+    columns = ["status", "priority", "_has_created", "_created_day", "due_date", "_has_completed", "_completed_day", "user_id"]
+    staged = tasks.select(
+        "status",
+        "priority",
+        F.col("created_at").isNotNull().alias("_has_created"),
+        task_day("created_at").alias("_created_day"),
+        "due_date",
+        F.col("completed_at").isNotNull().alias("_has_completed"),
+        task_day("completed_at").alias("_completed_day"),
+        "user_id",
+        st.overdue_condition(today_text).alias("_overdue"),
+    )
+    grouped = staged.groupingSets([[F.col(c) for c in cols] for cols in _TASK_SETS.values()], *columns).agg(
+        F.count(F.lit(1)).alias("count"),
+        F.count_if("_overdue").alias("overdue"),
+        *[F.grouping(c).alias(f"_g_{c}") for c in columns],
+    )
+    label = F.lit(None).cast("string")
+    for name, cols in _TASK_SETS.items():
+        cond = F.lit(True)
+        for c in columns:
+            cond = cond & (F.col(f"_g_{c}") == (0 if c in cols else 1))
+        label = F.when(cond, F.lit(name)).otherwise(label)
+    return grouped.withColumn("_set", label)
+
+
 def stats_report(ws, today_text: str) -> DataFrame:
-    """Every statistics section as one ``(section, key, count)`` table."""
+    """Every statistics section as one ``(section, key, count)`` table.
+
+    The task sections come from one grouping-sets aggregate (one scan of the
+    tasks table); links and subscriptions are each aggregated once by topic or
+    user id before they meet the dimension tables.
+    """
+    from taskmill.session import checkpoint_root
+
     tasks, topics, links, users, subs = ws["tasks"], ws["topics"], ws["task_topics"], ws["users"], ws["user_topics"]
+    checkpoint_root(tasks.sparkSession)
+    # The aggregate is small (one row per group); materialising it once lets every
+    # section read it without planning its own scan of the tasks table.
+    sections = task_sections(tasks, today_text).checkpoint(eager=True)
+
+    def part(name: str) -> DataFrame:
+        return sections.where(F.col("_set") == name)
 
     def section(name: str, df: DataFrame, key, count: str) -> DataFrame:
-        key_col = F.lit(None).cast("string") if key is None else F.col(key).cast("string")
+        key_col = F.lit(None).cast("string") if key is None else key.cast("string")
         return df.select(F.lit(name).alias("section"), key_col.alias("key"), F.col(count).cast("long").alias("count"))
 
-    created = st.created_counts(tasks).select(F.date_format("date", "yyyy-MM-dd").alias("date"), "count")
-    completed = st.completed_counts(tasks).select(F.date_format("date", "yyyy-MM-dd").alias("date"), "count")
+    def latest(name: str, flag: str, day: str) -> DataFrame:
+        return part(name).where(F.col(flag)).orderBy(F.col(day).desc_nulls_last()).limit(10)
+
+    per_owner = part("users").where(F.col("user_id").isNotNull()).select("user_id", F.col("count").alias("n"))
+    owners = (
+        users.select("id", "user")
+        .join(per_owner, users["id"] == per_owner["user_id"], "left")
+        .groupBy("user")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count"))
+    )
+    # Both topic sections come from one aggregate: each row is emitted twice.
+    topic_counts = st.topic_counts(topics, links).select(
+        F.explode(F.array(F.lit("topics"), F.lit("tasks_per_topic"))).alias("section"),
+        F.col("topic").cast("string").alias("key"),
+        F.col("count").cast("long").alias("count"),
+    )
     parts = [
-        section("total", st.total_tasks(tasks), None, "n"),
-        section("status", st.status_counts(tasks), "status", "count"),
-        section("priority", st.priority_counts(tasks), "priority_level", "count"),
-        section("created", created, "date", "count"),
-        section("due", st.due_counts(tasks), "due_date", "count"),
-        section("completed", completed, "date", "count"),
-        section("overdue", st.overdue_count(tasks, today_text), None, "n"),
-        section("topics", st.topic_counts(topics, links), "topic", "count"),
-        section("users", st.user_task_counts(users, tasks), "user", "count"),
-        section("subscriptions", st.subscription_counts(users, subs), "user", "subscription_count"),
-        section(
-            "tasks_per_topic",
-            st.topic_counts(topics, links).withColumnRenamed("count", "task_count"),
-            "topic",
-            "task_count",
-        ),
+        section("total", part("total"), None, "count"),
+        section("status", part("status"), F.col("status"), "count"),
+        section("priority", part("priority"), F.coalesce(F.col("priority").cast("string"), F.lit("None")), "count"),
+        section("created", latest("created", "_has_created", "_created_day"),
+                F.date_format("_created_day", "yyyy-MM-dd"), "count"),
+        section("due", part("due").where(F.col("due_date").isNotNull()), F.col("due_date"), "count"),
+        section("completed", latest("completed", "_has_completed", "_completed_day"),
+                F.date_format("_completed_day", "yyyy-MM-dd"), "count"),
+        section("overdue", part("total"), None, "overdue"),
+        topic_counts,
+        section("users", owners, F.col("user"), "count"),
+        section("subscriptions", st.subscription_counts(users, subs), F.col("user"), "subscription_count"),
     ]
     out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out

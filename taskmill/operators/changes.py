@@ -63,7 +63,7 @@ def _ts(run: RunSettings) -> Column:
 
 def _task_exists(requests: DataFrame, tasks: DataFrame) -> DataFrame:
     """``requests`` with ``_task_known``: whether ``task_id`` names an existing task."""
-    ids = tasks.select(F.col("id").alias("_known_id")).distinct()
+    ids = tasks.select(F.col("id").alias("_known_id"))
     return requests.join(ids, requests["task_id"] == ids["_known_id"], "left").withColumn(
         "_task_known", F.col("_known_id").isNotNull()
     ).drop("_known_id")

@@ -136,8 +136,12 @@ def sort_tasks(tasks: DataFrame, order: Sequence[Column] | None = None) -> DataF
     ``order`` may use any tasks column, including ones not shown; ``title`` means
     the stored title. The list projection is applied after the sort.
     """
+    staged = tasks.withColumn("_display_title", display_title())
+    if not order:
+        # Only the shown columns reach the checkpointed sort.
+        staged = staged.select("id", "_display_title", "status", "priority", "due_date", "created_at")
     order = list(order) if order else default_order()
-    ranked = with_position(tasks.withColumn("_display_title", display_title()), order)
+    ranked = with_position(staged, order)
     return ranked.select(
         "id", F.col("_display_title").alias("title"), "status", "priority", "due_date", "created_at", "pos"
     )
