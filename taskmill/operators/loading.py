@@ -77,7 +77,7 @@ def build_tasks(ws: Workspace, source_files: DataFrame, run: RunSettings, owner_
     """
     files = register_files(ws["files"], scanned_paths(source_files), run.as_of)
     found = mined_tasks(source_files).withColumn("_kind_rank", _kind_rank())
-    ids = files.select(F.col("id").alias("file_id"), "path")
+    ids = smallest_id_by_name(files, "path", "file_id")
     with_files = found.join(ids, "path", "left")
     numbered = append_with_ids(
         with_files, ["_kind_rank", "path", F.col("line_start"), F.col("line_end").asc_nulls_first()], max_task_id(ws)
@@ -117,7 +117,7 @@ def import_todotxt(ws: Workspace, todo_lines: DataFrame, run: RunSettings) -> Wo
     owner = caller_id(ws["users"], run.actor)
     parsed = tt.parse_todotxt(todo_lines)
     files = register_files(ws["files"], parsed.select("path"), run.as_of)
-    ids = files.select(F.col("id").alias("file_id"), "path")
+    ids = smallest_id_by_name(files, "path", "file_id")
     numbered = append_with_ids(parsed.join(ids, "path", "left"), ["path", "line_no"], max_task_id(ws))
     new_tasks = numbered.select(
         "id",

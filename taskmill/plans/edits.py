@@ -226,6 +226,99 @@ SELECT * FROM (SELECT DISTINCT r.task_id, allt.id AS topic_id FROM r JOIN allt O
 WHERE NOT EXISTS (SELECT 1 FROM task_topics x WHERE x.task_id = n.task_id AND x.topic_id = n.topic_id)
 """
 
+_MU = """greatest(coalesce((SELECT max(id) FROM users), 0), coalesce((SELECT max(user_id) FROM tasks), 0),
+                  coalesce((SELECT max(user_id) FROM user_topics), 0))"""
+_MT = """greatest(coalesce((SELECT max(id) FROM tasks), 0), coalesce((SELECT max(task_id) FROM task_topics), 0),
+                  coalesce((SELECT max(task_id) FROM project_tasks), 0))"""
+_AS_OF = "TIMESTAMP '2026-06-15 12:00:00'"
+
+
+def _new_users_sql(wanted: str) -> str:
+    """Users named in ``wanted`` (name, seq, actor) that do not exist, with their new ids; then all ids by name."""
+    return f"""
+nu AS (SELECT name, min(seq) AS s FROM {wanted} WHERE name IS NOT NULL AND name <> ''
+         AND name NOT IN (SELECT "user" FROM users) GROUP BY name),
+nuid AS (SELECT name, {_MU} + row_number() OVER (ORDER BY s, name) AS id FROM nu),
+uid AS (SELECT "user" AS name, min(id) AS id FROM users GROUP BY "user" UNION ALL SELECT name, id FROM nuid)"""
+
+
+CREATE_TASKS_SQL = f"""
+WITH r AS {_REQ.format(ops="'create'")},
+ok AS (SELECT *, CASE WHEN "user" IS NULL OR "user" = '' THEN actor ELSE "user" END AS name
+       FROM r WHERE content IS NOT NULL AND content <> ''),
+{_new_users_sql("ok")},
+nf AS (SELECT path, coalesce((SELECT max(id) FROM files), 0) + row_number() OVER (ORDER BY path) AS id
+       FROM (SELECT DISTINCT path FROM ok WHERE path IS NOT NULL
+             AND path NOT IN (SELECT path FROM files WHERE path IS NOT NULL))),
+fid AS (SELECT path, min(id) AS id FROM (SELECT path, id FROM files UNION ALL SELECT path, id FROM nf)
+        WHERE path IS NOT NULL GROUP BY path)
+SELECT * FROM tasks
+UNION ALL
+SELECT {_MT} + row_number() OVER (ORDER BY ok.seq), uid.id, fid.id, NULL, NULL, ok.priority, ok.content,
+       nullif(ok.title, ''), CASE WHEN ok.status IS NULL OR ok.status = '' THEN 'TODO' ELSE ok.status END,
+       '2026-06-15 12:00:00', nullif(ok.due_date, ''), NULL, {_AS_OF}
+FROM ok LEFT JOIN uid ON uid.name = ok.name LEFT JOIN fid ON fid.path = ok.path
+"""
+
+REASSIGN_TASKS_SQL = f"""
+WITH r AS {_REQ.format(ops="'reassign'")},
+ok AS (SELECT *, coalesce(unassign, false) AS un, "user" AS name FROM r
+       WHERE task_id IN (SELECT id FROM tasks) AND (coalesce(unassign, false) OR ("user" IS NOT NULL AND "user" <> ''))),
+naming AS (SELECT * FROM ok WHERE NOT un),
+{_new_users_sql("naming")},
+last AS (SELECT task_id, max(seq) AS seq FROM ok GROUP BY task_id),
+w AS (SELECT ok.task_id, CASE WHEN ok.un THEN NULL ELSE uid.id END AS v
+      FROM ok JOIN last USING (task_id, seq) LEFT JOIN uid ON uid.name = ok.name)
+SELECT t.* REPLACE (CASE WHEN w.task_id IS NOT NULL THEN w.v ELSE t.user_id END AS user_id,
+                    CASE WHEN w.task_id IS NOT NULL THEN {_AS_OF} ELSE t.updated_at END AS updated_at)
+FROM tasks t LEFT JOIN w ON w.task_id = t.id
+"""
+
+REASSIGN_ALL_SQL = f"""
+WITH r AS {_REQ.format(ops="'reassign_all'")},
+ok AS (SELECT *, coalesce(unassign, false) AS un FROM r
+       WHERE "user" IN (SELECT "user" FROM users) AND (coalesce(unassign, false) OR (to_user IS NOT NULL AND to_user <> ''))),
+hits AS (SELECT ok.*, t.id AS tid FROM ok JOIN users u ON u."user" = ok."user" JOIN tasks t ON t.user_id = u.id),
+movers AS (SELECT DISTINCT seq, to_user AS name, actor FROM hits WHERE NOT un),
+{_new_users_sql("movers")},
+last AS (SELECT tid, max(seq) AS seq FROM hits GROUP BY tid),
+w AS (SELECT hits.tid, CASE WHEN hits.un THEN NULL ELSE uid.id END AS v
+      FROM hits JOIN last USING (tid, seq) LEFT JOIN uid ON uid.name = hits.to_user)
+SELECT t.* REPLACE (CASE WHEN w.tid IS NOT NULL THEN w.v ELSE t.user_id END AS user_id,
+                    CASE WHEN w.tid IS NOT NULL THEN {_AS_OF} ELSE t.updated_at END AS updated_at)
+FROM tasks t LEFT JOIN w ON w.tid = t.id
+"""
+
+SUBSCRIBE_USERS_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN "user" IS NULL OR "user" = '' THEN actor ELSE "user" END AS who
+           FROM {_REQ.format(ops="'subscribe'")}),
+ok AS (SELECT * FROM r WHERE topic IS NOT NULL AND topic <> ''
+         AND (who = actor OR who IN (SELECT "user" FROM users))),
+actors AS (SELECT actor AS name, seq FROM ok),
+{_new_users_sql("actors")},
+nt AS (SELECT topic, greatest(coalesce((SELECT max(id) FROM topics), 0), coalesce((SELECT max(topic_id) FROM task_topics), 0),
+                              coalesce((SELECT max(topic_id) FROM user_topics), 0)) + row_number() OVER (ORDER BY topic) AS id
+       FROM (SELECT DISTINCT topic FROM ok WHERE topic NOT IN (SELECT topic FROM topics WHERE topic IS NOT NULL))),
+tid AS (SELECT topic, min(id) AS id FROM (SELECT topic, id FROM topics UNION ALL SELECT topic, id FROM nt)
+        WHERE topic IS NOT NULL GROUP BY topic),
+pairs AS (SELECT DISTINCT uid.id AS user_id, tid.id AS topic_id FROM ok JOIN uid ON uid.name = ok.who
+          JOIN tid ON tid.topic = ok.topic)
+SELECT * FROM user_topics
+UNION ALL
+SELECT user_id, topic_id, {_AS_OF} FROM pairs
+WHERE NOT EXISTS (SELECT 1 FROM user_topics x WHERE x.user_id = pairs.user_id AND x.topic_id = pairs.topic_id)
+"""
+
+UNSUBSCRIBE_USERS_SQL = f"""
+WITH r AS (SELECT *, CASE WHEN "user" IS NULL OR "user" = '' THEN actor ELSE "user" END AS who
+           FROM {_REQ.format(ops="'unsubscribe'")}),
+ok AS (SELECT * FROM r WHERE who IN (SELECT "user" FROM users) AND topic IN (SELECT topic FROM topics WHERE topic IS NOT NULL)),
+gone AS (SELECT DISTINCT u.id AS user_id, p.id AS topic_id FROM ok JOIN users u ON u."user" = ok.who
+         JOIN topics p ON p.topic = ok.topic)
+SELECT * FROM user_topics ut
+WHERE NOT EXISTS (SELECT 1 FROM gone g WHERE g.user_id = ut.user_id AND g.topic_id = ut.topic_id)
+"""
+
 VALIDATE_CHANGE_REQUESTS_SQL = """
 SELECT DISTINCT seq, op,
   CASE

@@ -111,6 +111,51 @@ def link_imported_topics(spark: SparkSession, root: str, run: RunSettings = DEFA
     return links
 
 
+_MAX_TASK_ID_SQL = """greatest(coalesce((SELECT max(id) FROM tasks), 0), coalesce((SELECT max(task_id) FROM task_topics), 0),
+                  coalesce((SELECT max(task_id) FROM project_tasks), 0))"""
+
+
+def _link_sql() -> str:
+    from taskmill.plans.reports import PARSE_TODOTXT_SQL
+
+    return f"""
+WITH p AS ({PARSE_TODOTXT_SQL}),
+pairs AS (SELECT path, line_no, unnest(topics) AS topic FROM p),
+known AS (SELECT topic, min(id) AS topic_id FROM topics WHERE topic IS NOT NULL GROUP BY topic),
+fresh AS (SELECT topic, coalesce((SELECT max(id) FROM topics), 0) + row_number() OVER (ORDER BY topic) AS topic_id
+          FROM (SELECT DISTINCT topic FROM pairs WHERE topic NOT IN (SELECT topic FROM known)))
+SELECT pairs.path, pairs.line_no, pairs.topic, coalesce(known.topic_id, fresh.topic_id) AS topic_id,
+       known.topic_id IS NULL AS is_new
+FROM pairs LEFT JOIN known ON known.topic = pairs.topic LEFT JOIN fresh ON fresh.topic = pairs.topic
+"""
+
+
+LINK_IMPORTED_TOPICS_SQL = _link_sql()
+
+
+def _import_sql() -> str:
+    from taskmill.plans.reports import PARSE_TODOTXT_SQL
+
+    return f"""
+WITH p AS ({PARSE_TODOTXT_SQL}),
+fresh AS (SELECT coalesce((SELECT max(id) FROM files), 0) + row_number() OVER (ORDER BY path) AS id, path
+          FROM (SELECT DISTINCT path FROM p WHERE path NOT IN (SELECT path FROM files WHERE path IS NOT NULL))),
+fid AS (SELECT path, min(id) AS id FROM (SELECT id, path FROM files UNION ALL SELECT id, path FROM fresh)
+        WHERE path IS NOT NULL GROUP BY path)
+SELECT * FROM tasks
+UNION ALL
+SELECT {_MAX_TASK_ID_SQL} + row_number() OVER (ORDER BY p.path, p.line_no) AS id,
+       (SELECT min(id) FROM users WHERE "user" = 'ops.lead') AS user_id, fid.id AS file_id,
+       p.line_no AS line_start, NULL AS line_end, p.priority, p.content, NULL AS title, p.status,
+       coalesce(p.created_at, '2026-06-15 12:00:00') AS created_at, p.due_date, p.completed_at,
+       TIMESTAMP '2026-06-15 12:00:00' AS updated_at
+FROM p LEFT JOIN fid ON fid.path = p.path
+"""
+
+
+IMPORT_TODOTXT_SQL = _import_sql()
+
+
 def _write_and_read(spark: SparkSession, ws, label: str, names: list[str]) -> DataFrame:
     out = fresh_dir(spark, label)
     save_tables(ws, out, names)

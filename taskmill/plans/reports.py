@@ -428,8 +428,9 @@ def open_tasks_per_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 # The todo.txt rules step by step, each step reading what the previous one left.
-PARSE_TODOTXT_SQL = r"""
-WITH l AS (SELECT DISTINCT path, line_no, line FROM todo_lines WHERE length(line) > 0),
+# {source} is a relation with the key columns and "line".
+_PARSE_TEMPLATE = r"""
+WITH l AS ({source}),
 s1 AS (SELECT *, starts_with(line, 'x ') AS done,
               CASE WHEN starts_with(line, 'x ') THEN substr(line, 3) ELSE line END AS s FROM l),
 s2 AS (SELECT * REPLACE (CASE WHEN done AND regexp_matches(s, '^[0-9]{4}-[0-9]{2}-[0-9]{2} ')
@@ -455,7 +456,7 @@ s8 AS (SELECT * REPLACE (regexp_replace(s, 'status:[A-Z][A-Z_]*', '', 'g') AS s)
               nullif(regexp_extract(s, 'status:([A-Z][A-Z_]*)', 1), '') AS tag_status FROM s7),
 s9 AS (SELECT * REPLACE (regexp_replace(s, '[+@][a-zA-Z0-9_-]+', '', 'g') AS s),
               regexp_extract_all(s, '[+@]([a-zA-Z0-9_-]+)', 1) AS found FROM s8)
-SELECT path, line_no,
+SELECT {keys},
        coalesce(tag_status, CASE WHEN done THEN 'DONE' ELSE 'TODO' END) AS status,
        completed_at, CAST(coalesce(p1, p2) AS INTEGER) AS priority, created_at, due_date, note,
        list_filter(found, lambda x, i: list_position(found, x) = i) AS topics,
@@ -463,6 +464,16 @@ SELECT path, line_no,
 FROM s9
 """
 
+
+def parse_sql(source: str, keys: str) -> str:
+    """The todo.txt parse of ``source`` (a relation with ``keys`` and ``line``) as SQL."""
+    return _PARSE_TEMPLATE.replace("{source}", source).replace("{keys}", keys)
+
+
+PARSE_TODOTXT_SQL = parse_sql(
+    "SELECT DISTINCT path, line_no, line FROM todo_lines WHERE length(line) > 0", "path, line_no"
+)
+
 OPEN_TASKS_PER_TOPIC_SQL = f"""
 WITH parsed AS ({PARSE_TODOTXT_SQL})
 SELECT topic, count(*)::BIGINT AS open_tasks,
