@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from taskmill.functions.text import ascii_ltrim, ascii_trim, decode_utf8_lossy, file_extension
+from taskmill.session import spread
 from taskmill.sources.corpus import explode_lines
 
 # Marker words a comment task starts with; the colon follows directly.
@@ -191,7 +192,7 @@ def extract_blocks(corpus: DataFrame) -> DataFrame:
     candidates = corpus.where(
         F.col("text").contains(BLOCK_START) | F.col("text").rlike(BRACE_OPEN_PATTERN)
     ).select("path", "text")
-    return candidates.mapInPandas(_scan_batches, BLOCK_SCHEMA)
+    return spread(candidates).mapInPandas(_scan_batches, BLOCK_SCHEMA)
 
 
 def extract_marker_blocks(blocks: DataFrame) -> DataFrame:

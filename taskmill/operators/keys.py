@@ -22,6 +22,9 @@ from taskmill.session import checkpoint_root
 
 
 def _partitions(df: DataFrame) -> int:
+    """Range partitions for a ranking sort: the session's shuffle partition count, which a
+    deployment sizes for its data (asking the input for its split count would run its
+    shuffles early under adaptive execution)."""
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 

@@ -39,6 +39,31 @@ class RunSettings:
 
 DEFAULT_RUN = RunSettings()
 
+# Session settings the jobs are written for. Adaptive execution picks broadcast
+# joins from measured sizes (never from guesses), splits skewed join partitions
+# (a topic on a third of all links, one bot owning a third of all tasks) and
+# merges small shuffle partitions. The file split size bounds the rows one task
+# reads; the shuffle partition count is the floor for ranking sorts.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def with_scale_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``SCALE_SETTINGS`` to a session builder (explicit settings of the caller win if set later)."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for this session.
