@@ -119,12 +119,17 @@ def task_sections(tasks: DataFrame, today_text: str) -> DataFrame:
     return grouped.withColumn("_set", label)
 
 
-def stats_report(ws, today_text: str) -> DataFrame:
-    """Every statistics section as one ``(section, key, count)`` table.
+# Sections a report may ask for; "dates" covers created, due, completed and overdue.
+REPORT_SECTIONS = ["status", "priority", "dates", "topics", "users", "subscriptions", "tasks_per_topic"]
 
-    The task sections come from one grouping-sets aggregate (one scan of the
-    tasks table); links and subscriptions are each aggregated once by topic or
-    user id before they meet the dimension tables.
+
+def stats_report(ws, today_text: str, include=None) -> DataFrame:
+    """Statistics sections as one ``(section, key, count)`` table.
+
+    ``include`` lists the sections wanted (default: all of ``REPORT_SECTIONS``);
+    the total is always included. The task sections come from one grouping-sets
+    aggregate (one scan of the tasks table); links and subscriptions are each
+    aggregated once by topic or user id before they meet the dimension tables.
     """
     from taskmill.session import checkpoint_root
 
@@ -151,26 +156,38 @@ def stats_report(ws, today_text: str) -> DataFrame:
         .groupBy("user")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count"))
     )
-    # Both topic sections come from one aggregate: each row is emitted twice.
+    wanted = set(REPORT_SECTIONS if include is None else include)
+    # Both topic sections come from one aggregate: each row is emitted as often as asked.
+    topic_names = [s for s in ("topics", "tasks_per_topic") if s in wanted]
     topic_counts = st.topic_counts(topics, links).select(
-        F.explode(F.array(F.lit("topics"), F.lit("tasks_per_topic"))).alias("section"),
+        F.explode(F.array(*[F.lit(s) for s in topic_names] or [F.lit("topics")])).alias("section"),
         F.col("topic").cast("string").alias("key"),
         F.col("count").cast("long").alias("count"),
     )
-    parts = [
-        section("total", part("total"), None, "count"),
-        section("status", part("status"), F.col("status"), "count"),
-        section("priority", part("priority"), F.coalesce(F.col("priority").cast("string"), F.lit("None")), "count"),
-        section("created", latest("created", "_has_created", "_created_day"),
-                F.date_format("_created_day", "yyyy-MM-dd"), "count"),
-        section("due", part("due").where(F.col("due_date").isNotNull()), F.col("due_date"), "count"),
-        section("completed", latest("completed", "_has_completed", "_completed_day"),
-                F.date_format("_completed_day", "yyyy-MM-dd"), "count"),
-        section("overdue", part("total"), None, "overdue"),
-        topic_counts,
-        section("users", owners, F.col("user"), "count"),
-        section("subscriptions", st.subscription_counts(users, subs), F.col("user"), "subscription_count"),
-    ]
+    builders = {
+        "status": lambda: [section("status", part("status"), F.col("status"), "count")],
+        "priority": lambda: [section(
+            "priority", part("priority"), F.coalesce(F.col("priority").cast("string"), F.lit("None")), "count"
+        )],
+        "dates": lambda: [
+            section("created", latest("created", "_has_created", "_created_day"),
+                    F.date_format("_created_day", "yyyy-MM-dd"), "count"),
+            section("due", part("due").where(F.col("due_date").isNotNull()), F.col("due_date"), "count"),
+            section("completed", latest("completed", "_has_completed", "_completed_day"),
+                    F.date_format("_completed_day", "yyyy-MM-dd"), "count"),
+            section("overdue", part("total"), None, "overdue"),
+        ],
+        "users": lambda: [section("users", owners, F.col("user"), "count")],
+        "subscriptions": lambda: [
+            section("subscriptions", st.subscription_counts(users, subs), F.col("user"), "subscription_count")
+        ],
+    }
+    parts = [section("total", part("total"), None, "count")]
+    for name in REPORT_SECTIONS:
+        if name in wanted and name in builders:
+            parts.extend(builders[name]())
+    if topic_names:
+        parts.append(topic_counts)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

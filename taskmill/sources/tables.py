@@ -63,6 +63,18 @@ def load_workspace(spark: SparkSession, root: str) -> Workspace:
     return Workspace(spark, root)
 
 
+def init_workspace(spark: SparkSession, target: str, caller: str, as_of) -> Workspace:
+    """Create the ten tables of a new workspace in ``target``, with ``caller`` as user 1.
+
+    The first user is created by ``system``. Every table is written with
+    ``errorifexists``, so an existing workspace is never overwritten.
+    """
+    tables = {name: empty_table(spark, name) for name in schema.WORKSPACE}
+    tables["users"] = spark.createDataFrame([(1, caller, as_of, "system")], schema.USERS)
+    save_tables(tables, target, list(schema.WORKSPACE))
+    return load_workspace(spark, target)
+
+
 def save_tables(tables: Mapping[str, DataFrame], out_dir: str, names: Iterable[str] | None = None) -> str:
     """Write tables as ``<out_dir>/<name>.parquet``.
 
