@@ -19,6 +19,7 @@ scheduler; the same queries run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,7 +149,16 @@ def _with_batches(spark: SparkSession, ws: Workspace, out: str, below: int, name
     return ws.replace(**tables)
 
 
-def build_tasks_stream(spark: SparkSession, root: str, out: str | None = None, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+def _stamped(new_tasks: DataFrame) -> DataFrame:
+    """New task rows with ``updated_at`` set to the time their batch is committed (UTC)."""
+    now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
+    return new_tasks.withColumn("updated_at", F.lit(now).cast("timestamp_ntz")).select(*TASK_COLUMNS)
+
+
+def build_tasks_stream(
+    spark: SparkSession, root: str, out: str | None = None, run: RunSettings = DEFAULT_RUN,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Mine source files as they arrive; returns the tasks table once all arrived files are mined.
 
     Each batch commits its new tasks and file rows as its own partition of the
@@ -163,13 +173,17 @@ def build_tasks_stream(spark: SparkSession, root: str, out: str | None = None, r
         file_top = max_id((ws["files"], "id"))
         after = ld.build_tasks(ws, batch, run)
         _commit_batch(after["files"].where(F.col("id") > file_top), f"{out}/files", batch_id)
-        _commit_batch(after["tasks"].where(F.col("id") > task_top).select(*TASK_COLUMNS), f"{out}/tasks", batch_id)
+        new_tasks = _stamped(after["tasks"].where(F.col("id") > task_top))
+        _commit_batch(new_tasks, f"{out}/tasks", batch_id)
 
-    run_until_caught_up(stream_table(spark, root, "source_files"), commit, f"{out}/checkpoint")
+    run_until_caught_up(stream_table(spark, root, "source_files", files_per_batch), commit, f"{out}/checkpoint")
     return _with_batches(spark, base, out, 1 << 62, ["tasks"])["tasks"]
 
 
-def import_todotxt_stream(spark: SparkSession, root: str, out: str | None = None, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+def import_todotxt_stream(
+    spark: SparkSession, root: str, out: str | None = None, run: RunSettings = DEFAULT_RUN,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Import todo.txt lines as they arrive; returns the tasks table once all arrived lines are imported.
 
     Lines repeated exactly are imported once even when the copy arrives in a
@@ -177,7 +191,7 @@ def import_todotxt_stream(spark: SparkSession, root: str, out: str | None = None
     """
     out = out or fresh_dir(spark, "import-stream")
     base = load_workspace(spark, root)
-    lines = stream_table(spark, root, "todo_lines").where(F.length("line") > 0).dropDuplicates(["path", "line_no"])
+    lines = stream_table(spark, root, "todo_lines", files_per_batch).where(F.length("line") > 0).dropDuplicates(["path", "line_no"])
     names = ["tasks", "files", "topics", "task_topics"]
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -191,7 +205,7 @@ def import_todotxt_stream(spark: SparkSession, root: str, out: str | None = None
         for name in ("files", "topics"):
             _commit_batch(after[name].where(F.col("id") > tops[name]), f"{out}/{name}", batch_id)
         _commit_batch(after["task_topics"].where(F.col("task_id") > tops["tasks"]), f"{out}/task_topics", batch_id)
-        _commit_batch(after["tasks"].where(F.col("id") > tops["tasks"]).select(*TASK_COLUMNS), f"{out}/tasks", batch_id)
+        _commit_batch(_stamped(after["tasks"].where(F.col("id") > tops["tasks"])), f"{out}/tasks", batch_id)
 
     run_until_caught_up(lines, commit, f"{out}/checkpoint")
     return _with_batches(spark, base, out, 1 << 62, ["tasks"])["tasks"]

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
+from taskmill.operators import loading as ld
 from taskmill.plans import loading, replay, reports
 from taskmill.schema import TASK_COLUMNS
+from taskmill.session import DEFAULT_RUN
+from taskmill.sources.tables import load_workspace
 from taskmill.streaming import jobs
 
 from .conftest import as_bag
@@ -50,3 +55,48 @@ def test_change_stream_rejects_like_replay(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     streamed = as_bag(jobs.change_requests_stream(spark, root).collect())
     assert streamed == as_bag(replay.replay_change_requests(spark, root).collect())
+
+
+def _staged_root(spark, src: str, streamed: str, parts) -> str:
+    """A copy of the workspace in a new folder whose ``streamed`` table arrives as several files."""
+    root = _scratch()
+    for name in ("tasks", "files", "topics", "users", "task_topics", "user_topics", "project_tasks"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    table = spark.read.parquet(f"{src}/{streamed}.parquet")
+    for cond in parts:
+        table.where(cond).coalesce(1).write.mode("append").parquet(f"{root}/{streamed}.parquet")
+    return root
+
+
+def _with_paths(tasks, files):
+    """Task rows (without id and updated_at) with the file path in place of the file id."""
+    names = files.select(F.col("id").alias("file_id"), "path")
+    return tasks.join(names, "file_id", "left").select(*[c for c in NO_ID if c != "file_id"], "path")
+
+
+def test_import_stream_over_several_batches(spark, data_dir):
+    # Lines arrive in three files; the last repeats some lines of the first, as a late copy would.
+    parts = [F.col("line_no") % 3 == 0, F.col("line_no") % 3 != 0, (F.col("line_no") % 3 == 0) & (F.col("line_no") < 20)]
+    root = _staged_root(spark, f"{data_dir}/sf0.001", "todo_lines", parts)
+    out = _scratch()
+    streamed = jobs.import_todotxt_stream(spark, root, out, files_per_batch=1)
+    stream_files = spark.read.parquet(f"{root}/files.parquet").unionByName(
+        spark.read.parquet(f"{out}/files").drop("batch")
+    )
+    ws = load_workspace(spark, root)
+    after = ld.import_todotxt(ws, ws["todo_lines"], DEFAULT_RUN)
+    got = as_bag(_with_paths(streamed, stream_files).collect())
+    assert got == as_bag(_with_paths(after["tasks"], after["files"]).collect())
+    ids = [r.id for r in streamed.collect()]
+    assert len(ids) == len(set(ids))
+
+
+def test_build_stream_over_several_batches(spark, data_dir):
+    parts = [F.col("path") < "m", F.col("path") >= "m"]
+    root = _staged_root(spark, f"{data_dir}/sf0.001", "source_files", parts)
+    streamed = jobs.build_tasks_stream(spark, root, files_per_batch=1)
+    batch = loading.build_tasks(spark, root)
+    keep = [c for c in NO_ID if c != "file_id"]
+    assert as_bag(streamed.select(*keep).collect()) == as_bag(batch.select(*keep).collect())
+    ids = [r.id for r in streamed.collect()]
+    assert len(ids) == len(set(ids))
