@@ -136,3 +136,13 @@ def test_suggestions_never_fall_below_the_prior_on_the_tables(spark, data_dir):
     topics = spark.read.parquet(f"{root}/topics.parquet")
     hits, baseline, _ = _held_out_hits(spark, tasks, links, topics)
     assert hits >= 0.95 * baseline
+
+
+def test_connected_labels_on_a_long_chain_and_a_star(spark):
+    chain = [(i, i + 1) for i in range(1, 200)]
+    star = [(1000, 1000 + k) for k in range(1, 50)]
+    edges = spark.createDataFrame(chain + star + [(5000, 5001)], "src long, dst long")
+    got = {r.node: r.label for r in sim.connected_labels(edges).collect()}
+    assert all(got[i] == 1 for i in range(1, 201))
+    assert all(got[1000 + k] == 1000 for k in range(0, 50))
+    assert got[5001] == 5000 and len(got) == 200 + 50 + 2
