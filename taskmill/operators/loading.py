@@ -33,13 +33,14 @@ def max_task_id(ws: Workspace) -> int:
     return max_id((ws["tasks"], "id"), (ws["task_topics"], "task_id"), (ws["project_tasks"], "task_id"))
 
 
-def mined_tasks(source_files: DataFrame) -> DataFrame:
+def mined_tasks(source_files: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     """Every task the extractors find: ``kind, path, line_start, line_end, content, title``.
 
     ``.todo`` lines come from every ``.todo`` file; comments and cleaned blocks
-    from the scannable files only.
+    from the scannable files only (``corpus``, computed from ``source_files``
+    when not given; pass a persisted one to read the tree once).
     """
-    corpus = filter_source_files(source_files)
+    corpus = filter_source_files(source_files) if corpus is None else corpus
     todo = ex.extract_todo_files(source_files).select(
         F.lit("todo").alias("kind"), "path", F.col("line_no").alias("line_start"),
         _null("int").alias("line_end"), "content", "title",
@@ -54,10 +55,11 @@ def mined_tasks(source_files: DataFrame) -> DataFrame:
     return todo.unionByName(comments).unionByName(blocks)
 
 
-def scanned_paths(source_files: DataFrame) -> DataFrame:
+def scanned_paths(source_files: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     """Paths the scanners read: every ``.todo`` file and every scannable file."""
+    corpus = filter_source_files(source_files) if corpus is None else corpus
     todo = source_files.where(F.col("path").endswith(".todo")).select("path")
-    return todo.unionByName(filter_source_files(source_files).select("path")).distinct()
+    return todo.unionByName(corpus.select("path")).distinct()
 
 
 def _kind_rank():
@@ -67,7 +69,10 @@ def _kind_rank():
     return rank
 
 
-def build_tasks(ws: Workspace, source_files: DataFrame, run: RunSettings, owner_id: int | None = None) -> Workspace:
+def build_tasks(
+    ws: Workspace, source_files: DataFrame, run: RunSettings, owner_id: int | None = None,
+    corpus: DataFrame | None = None,
+) -> Workspace:
     """Mine ``source_files`` and append the tasks found; returns the new workspace.
 
     New tasks are ``TODO`` and owned by ``owner_id`` (unassigned by default),
@@ -75,8 +80,8 @@ def build_tasks(ws: Workspace, source_files: DataFrame, run: RunSettings, owner_
     tasks; new file ids follow path order above the largest files id. Task ids
     follow (extractor, path, line_start, line_end) above every task id in use.
     """
-    files = register_files(ws["files"], scanned_paths(source_files), run.as_of)
-    found = mined_tasks(source_files).withColumn("_kind_rank", _kind_rank())
+    files = register_files(ws["files"], scanned_paths(source_files, corpus), run.as_of)
+    found = mined_tasks(source_files, corpus).withColumn("_kind_rank", _kind_rank())
     ids = smallest_id_by_name(files, "path", "file_id")
     with_files = found.join(ids, "path", "left")
     numbered = append_with_ids(

@@ -9,6 +9,7 @@ files.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from taskmill.operators import keys
 from taskmill.operators import loading as ld
 from taskmill.operators import todotxt as tt
 from taskmill.session import DEFAULT_RUN, RunSettings, fresh_dir
+from taskmill.sources.corpus import filter_source_files
 from taskmill.sources.tables import load_workspace, read_table, save_tables
 
 
@@ -165,8 +167,14 @@ def _write_and_read(spark: SparkSession, ws, label: str, names: list[str]) -> Da
 def build_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Mine the source tree with every extractor and return the tasks table after the build."""
     ws = load_workspace(spark, root)
-    after = ld.build_tasks(ws, ws["source_files"], run)
-    return _write_and_read(spark, after, "build", ["tasks", "files"])
+    # The scannable corpus feeds the comment and block scanners and the file
+    # registration; keeping it lets the tree's bytes be read and checked once.
+    corpus = filter_source_files(ws["source_files"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        after = ld.build_tasks(ws, ws["source_files"], run, corpus=corpus)
+        return _write_and_read(spark, after, "build", ["tasks", "files"])
+    finally:
+        corpus.unpersist()
 
 
 def import_todotxt(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
