@@ -10,7 +10,6 @@ table for inspection.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taskmill.operators import changes as ch
 from taskmill.session import DEFAULT_RUN, RunSettings
