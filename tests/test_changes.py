@@ -21,6 +21,7 @@ def _task(i, user_id, title, status="TODO", content=None):
 
 @pytest.fixture
 def ws(spark):
+    # A small made-up workspace: user names, titles and ids are invented for the test.
     tables = {
         "users": spark.createDataFrame(
             [(1, "ops.lead", T0, "system"), (2, "buildbot", T0, None), (3, "alice", T0, None),

@@ -17,6 +17,7 @@ def _tree(spark, files: dict[str, bytes]):
 
 
 def test_filter_source_files_rules(spark):
+    # A made-up tree; the NUL and invalid UTF-8 bytes are corrupted on purpose for the test.
     files = {
         "src/app.py": b"print(1)\n",
         ".hidden.py": b"x\n",
@@ -57,6 +58,7 @@ def test_explode_lines_law(spark):
 
 def test_todo_file_lines(spark):
     text = "a | b\nsame|same\nc |\n   \n\nx | y | z\nlast\t| t"
+    # Made-up lists; bad.todo starts with a byte that is not UTF-8, on purpose.
     files = {"vendor/list.todo": text.encode(), "other.txt": b"not | a todo\n", "bad.todo": b"\xff ok | fine\n"}
     got = {(r.path, r.line_no): (r.content, r.title) for r in ex.extract_todo_files(_tree(spark, files)).collect()}
     assert got == {
