@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from taskmill.functions.text import is_blank, null_if_empty
 from taskmill.operators.keys import append_with_ids, ensure_users, max_id, register_files, register_topics
 from taskmill.operators.query import idle_users
-from taskmill.schema import TASK_COLUMNS
+from taskmill.schema import CHANGE_REQUESTS, TASK_COLUMNS
 from taskmill.session import RunSettings
 from taskmill.sources.tables import Workspace
 
@@ -74,9 +74,11 @@ def _name_ids(users: DataFrame, name_col: str = "user") -> DataFrame:
 
 
 def _apply_patch(tasks: DataFrame, patch: DataFrame, fields: list[str], run: RunSettings) -> DataFrame:
-    """Overlay per-task values (NULL = leave alone) and stamp ``updated_at`` on patched tasks.
+    """Overlay per-task values and stamp ``updated_at`` on patched tasks.
 
-    ``patch`` has ``_pid`` and ``_v_<field>`` columns, one row per task id.
+    ``patch`` has one row per task id (``_pid``) with ``_v_<field>`` and
+    ``_set_<field>``; a field is overwritten, NULL included, only where its flag
+    is set, so clearing an owner is possible while unset fields stay.
     """
     joined = tasks.join(patch, tasks["id"] == patch["_pid"], "left")
     cols = []
@@ -443,7 +445,7 @@ def prune_users(ws: Workspace, run: RunSettings) -> ChangeOutcome:
     idle = idle_users(ws["users"], ws["tasks"], run.actor).select(F.col("id").alias("_idle"))
     users = ws["users"].join(idle, F.col("id") == F.col("_idle"), "left_anti")
     report = idle.agg(F.count(F.lit(1)).alias("removed"))
-    empty = ws["change_requests"].limit(0).withColumn("reason", F.lit(None).cast("string"))
+    empty = ws.spark.createDataFrame([], CHANGE_REQUESTS).withColumn("reason", F.lit(None).cast("string"))
     return ChangeOutcome(ws.replace(users=users), empty, report=report)
 
 

@@ -36,26 +36,59 @@ def _cut(ws: Workspace, names: list[str]) -> Workspace:
     return ws.replace(**{n: ws[n].checkpoint(eager=True) for n in names})
 
 
+# The stages in order: the ops each one applies and the tables it changes.
+STAGES = [
+    (("user_add",), ["users"]),
+    (("create",), ["tasks", "users", "files"]),
+    (("update", "rename", "status", "done", "priority", "deadline", "reassign", "reassign_all"), ["tasks", "users"]),
+    (("tag",), ["topics", "task_topics"]),
+    (("subscribe",), ["users", "topics", "user_topics"]),
+    (("unsubscribe",), ["user_topics"]),
+    (("delete",), ["tasks", "task_topics", "project_tasks"]),
+    (("user_remove",), ["users"]),
+    (("user_del",), ["users"]),
+    (("user_prune",), ["users"]),
+]
+
+
+def ops_present(change_requests: DataFrame) -> set[str]:
+    """The known ops that occur in a log (at most one row per op reaches the driver)."""
+    known = change_requests.where(F.col("op").isin(*ch.KNOWN_OPS)).select("op").distinct()
+    return {r.op for r in known.collect()}
+
+
+def touched_tables(ops: set[str]) -> list[str]:
+    """Tables that applying requests of ``ops`` may change."""
+    return [t for t in REPLAYED_TABLES if any(t in tables and set(kinds) & ops for kinds, tables in STAGES)]
+
+
 def replay(ws: Workspace, change_requests: DataFrame, run: RunSettings) -> tuple[Workspace, DataFrame]:
-    """Apply the log; returns the final workspace and every rejected request with ``reason``."""
+    """Apply the log; returns the final workspace and every rejected request with ``reason``.
+
+    Stages whose ops do not occur in the log are skipped, so a log of tag
+    requests touches only the topic tables.
+    """
     _, good, quarantined = ch.validate_change_requests(change_requests)
+    present = ops_present(good)
     rejected = [quarantined]
-
-    def stage(outcome: ch.ChangeOutcome, names: list[str]) -> Workspace:
+    apply = {
+        "user_add": lambda w: ch.add_users(w, good, run),
+        "create": lambda w: ch.create_tasks(w, good, run),
+        "update": lambda w: ch.patch_tasks(w, good, run),
+        "tag": lambda w: ch.tag_tasks(w, good, run),
+        "subscribe": lambda w: ch.subscribe_users(w, good, run),
+        "unsubscribe": lambda w: ch.unsubscribe_users(w, good, run),
+        "delete": lambda w: ch.delete_tasks(w, good, run),
+        "user_remove": lambda w: ch.remove_users(w, good, run),
+        "user_del": lambda w: ch.force_delete_users(w, good, run),
+        "user_prune": lambda w: ch.prune_users(w, run),
+    }
+    for kinds, tables in STAGES:
+        if not set(kinds) & present:
+            continue
+        outcome = apply[kinds[0]](ws)
         rejected.append(outcome.rejected.select(*change_requests.columns, "reason"))
-        return _cut(outcome.workspace, names)
-
-    ws = stage(ch.add_users(ws, good, run), ["users"])
-    ws = stage(ch.create_tasks(ws, good, run), ["tasks", "users", "files"])
-    ws = stage(ch.patch_tasks(ws, good, run), ["tasks", "users"])
-    ws = stage(ch.tag_tasks(ws, good, run), ["topics", "task_topics"])
-    ws = stage(ch.subscribe_users(ws, good, run), ["users", "topics", "user_topics"])
-    ws = stage(ch.unsubscribe_users(ws, good, run), ["user_topics"])
-    ws = stage(ch.delete_tasks(ws, good, run), ["tasks", "task_topics", "project_tasks"])
-    ws = stage(ch.remove_users(ws, good, run), ["users"])
-    ws = stage(ch.force_delete_users(ws, good, run), ["users"])
-    if good.where(F.col("op") == "user_prune").limit(1).count() > 0:
-        ws = stage(ch.prune_users(ws, run), ["users"])
+        ws = _cut(outcome.workspace, tables)
     out = rejected[0]
     for part in rejected[1:]:
         out = out.unionByName(part)

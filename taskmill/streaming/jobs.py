@@ -30,10 +30,10 @@ from taskmill import schema
 from taskmill.operators import loading as ld
 from taskmill.operators import stats as st
 from taskmill.operators.keys import max_id
-from taskmill.plans.replay import replay
+from taskmill.plans.replay import ops_present, replay, touched_tables
 from taskmill.schema import TASK_COLUMNS
 from taskmill.session import DEFAULT_RUN, RunSettings, fresh_dir
-from taskmill.sources.tables import Workspace, load_workspace
+from taskmill.sources.tables import Workspace, load_workspace, read_table
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -211,30 +211,51 @@ def import_todotxt_stream(
     return _with_batches(spark, base, out, 1 << 62, ["tasks"])["tasks"]
 
 
-def change_requests_stream(spark: SparkSession, root: str, out: str | None = None, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+def changed_workspace(spark: SparkSession, root: str, out: str, below: int = 1 << 62) -> Workspace:
+    """The workspace as ``change_requests_stream`` left it, counting batches with ids below ``below``.
+
+    Each table comes from the latest folder the manifest records for it (at
+    most one row per table reaches the driver), or from ``root``.
+    """
+    ws = load_workspace(spark, root)
+    manifest = _try_read(spark, f"{out}/manifest")
+    if manifest is None:
+        return ws
+    latest = (
+        manifest.where(F.col("batch") < below)
+        .groupBy("table_name")
+        .agg(F.max_by("folder", "batch").alias("folder"))
+        .collect()
+    )
+    return ws.replace(**{r.table_name: read_table(spark, r.folder, r.table_name) for r in latest})
+
+
+def change_requests_stream(
+    spark: SparkSession, root: str, out: str | None = None, run: RunSettings = DEFAULT_RUN,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Apply change requests as they arrive; returns every request rejected so far with its reason.
 
-    Each batch reads the workspace version the previous batch committed,
-    applies its requests with ``replay`` and writes a complete new version
-    folder; a one-row commit record, written last, makes the version current.
+    Each batch reads the current workspace, applies its requests with
+    ``replay`` and writes new versions of only the tables its ops can change
+    (a batch of tag requests rewrites the topic tables, not the tasks). A
+    manifest partition, written last, records for each rewritten table the
+    folder of its new version; the current workspace takes every table from
+    its latest recorded folder and the rest from ``root``.
     """
     out = out or fresh_dir(spark, "changes-stream")
-    tables = ["tasks", "files", "topics", "users", "task_topics", "user_topics", "project_tasks"]
-
-    def current(below: int) -> Workspace:
-        commits = _try_read(spark, f"{out}/commits")
-        last = None if commits is None else commits.where(F.col("batch") < below).agg(F.max("batch")).first()[0]
-        return load_workspace(spark, root if last is None else f"{out}/versions/{last}")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        final, rejected = replay(current(batch_id), batch, run)
+        final, rejected = replay(changed_workspace(spark, root, out, batch_id), batch, run)
         folder = f"{out}/versions/{batch_id}"
-        for name in tables:
+        changed = touched_tables(ops_present(batch))
+        for name in changed:
             final[name].write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
         _commit_batch(rejected, f"{out}/rejected", batch_id)
-        _commit_batch(spark.createDataFrame([(batch_id,)], "version long"), f"{out}/commits", batch_id)
+        entries = spark.createDataFrame([(name, folder) for name in changed], "table_name string, folder string")
+        _commit_batch(entries, f"{out}/manifest", batch_id)
 
-    run_until_caught_up(stream_table(spark, root, "change_requests"), commit, f"{out}/checkpoint")
+    run_until_caught_up(stream_table(spark, root, "change_requests", files_per_batch), commit, f"{out}/checkpoint")
     rejected = _try_read(spark, f"{out}/rejected")
     if rejected is None:
         return spark.createDataFrame([], "seq long, op string, reason string")

@@ -100,3 +100,19 @@ def test_build_stream_over_several_batches(spark, data_dir):
     assert as_bag(streamed.select(*keep).collect()) == as_bag(batch.select(*keep).collect())
     ids = [r.id for r in streamed.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_change_stream_over_several_batches(spark, data_dir):
+    # The log arrives in three files; each batch rewrites only the tables its ops change.
+    parts = [F.col("seq") % 3 == 0, F.col("seq") % 3 == 1, F.col("seq") % 3 == 2]
+    root = _staged_root(spark, f"{data_dir}/sf0.001", "change_requests", parts)
+    out = _scratch()
+    rejected = jobs.change_requests_stream(spark, root, out, files_per_batch=1)
+    assert {r.reason for r in rejected.collect()} >= {"unknown op", "no field"}
+    final = jobs.changed_workspace(spark, root, out)
+    before = load_workspace(spark, root)
+    assert final["tasks"].count() > before["tasks"].count()
+    manifest = {(r.batch, r.table_name) for r in spark.read.parquet(f"{out}/manifest").collect()}
+    assert {b for b, _ in manifest} == {0, 1, 2}
+    ids = [r.id for r in final["tasks"].collect()]
+    assert len(ids) == len(set(ids))
