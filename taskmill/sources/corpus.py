@@ -156,7 +156,9 @@ def read_tree(spark: SparkSession, root: str) -> DataFrame:
 
     Paths are relative to ``root`` with ``/`` separators. Hidden and
     underscore-prefixed names and empty files are included; symbolic links are
-    not followed.
+    not followed. Executors list and read the files themselves, so ``root`` must
+    be a folder every executor can see (a shared mount); trees in object stores
+    arrive as a ``source_files`` table instead.
     """
     spark.dataSource.register(_tree_source_class())
     return spark.read.format("taskmill_tree").schema(schema.SOURCE_FILES).option("path", root).load()
