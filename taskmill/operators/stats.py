@@ -169,6 +169,43 @@ def owner_workload(tasks: DataFrame, users: DataFrame, today_text: str) -> DataF
     )
 
 
+def stale_open_tasks(tasks: DataFrame, users: DataFrame, cutoff) -> DataFrame:
+    """Per owner id (NULL = unassigned): open tasks last updated before ``cutoff``.
+
+    Returns ``user_id, user, stale, oldest_update`` for owners with at least
+    one such task; the count is a partial aggregate, so a bot owning a large
+    share of the tasks is combined map-side.
+    """
+    stale = tasks.where(is_incomplete() & (F.col("updated_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    per_owner = stale.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("stale"), F.min("updated_at").alias("oldest_update")
+    )
+    names = users.select("id", "user")
+    return per_owner.join(names, per_owner["user_id"] == names["id"], "left").select(
+        "user_id", "user", "stale", "oldest_update"
+    )
+
+
+def due_soon(tasks: DataFrame, today_text: str, horizon_text: str) -> DataFrame:
+    """Open tasks whose due text falls in ``[today, horizon]`` (both ``YYYY-MM-DD``), by due day.
+
+    The comparison is on the stored text cut to its day, so ``2026-06-20`` and
+    ``2026-06-20 09:00:00`` are the same day; text that is not a date is left out.
+    """
+    from taskmill.functions.dates import task_day
+
+    day = task_day("due_date")
+    window = is_incomplete() & day.isNotNull() & (day >= F.to_date(F.lit(today_text))) & (
+        day <= F.to_date(F.lit(horizon_text))
+    )
+    return (
+        tasks.where(window)
+        .groupBy(day.alias("due_day"))
+        .agg(F.count(F.lit(1)).alias("open_tasks"), F.count_distinct("user_id").alias("owners"))
+        .orderBy("due_day")
+    )
+
+
 def topic_status_counts(tasks: DataFrame, task_topics: DataFrame, topics: DataFrame) -> DataFrame:
     """Distinct existing tasks per (topic name, exact status); dangling links ignored."""
     named = topics.select(F.col("id").alias("topic_id"), "topic")

@@ -387,6 +387,42 @@ GROUP BY t.user_id, u."user"
 """
 
 
+STALE_DAYS = 30
+DUE_SOON_DAYS = 14
+
+
+def stale_open_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN, days: int = STALE_DAYS) -> DataFrame:
+    """Owners with open tasks nobody has touched for ``days`` days, to find abandoned work."""
+    import datetime as dt
+
+    ws = load_workspace(spark, root)
+    return st.stale_open_tasks(ws["tasks"], ws["users"], run.as_of - dt.timedelta(days=days))
+
+
+STALE_OPEN_TASKS_SQL = """
+SELECT t.user_id, u."user", count(*)::BIGINT AS stale, min(t.updated_at) AS oldest_update
+FROM tasks t LEFT JOIN users u ON u.id = t.user_id
+WHERE t.status IS NOT NULL AND t.status <> 'DONE' AND t.updated_at < TIMESTAMP '2026-05-16 12:00:00'
+GROUP BY t.user_id, u."user"
+"""
+
+
+def due_soon_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN, days: int = DUE_SOON_DAYS) -> DataFrame:
+    """Open tasks due from today to ``days`` days ahead, counted per due day with their owners."""
+    import datetime as dt
+
+    horizon = (run.as_of + dt.timedelta(days=days)).strftime("%Y-%m-%d")
+    return st.due_soon(load_workspace(spark, root)["tasks"], run.today_text, horizon)
+
+
+DUE_SOON_TASKS_SQL = f"""
+SELECT due_day, count(*)::BIGINT AS open_tasks, count(DISTINCT user_id)::BIGINT AS owners
+FROM (SELECT *, {_DAY_SQL.format(c='due_date')} AS due_day FROM tasks)
+WHERE status IS NOT NULL AND status <> 'DONE' AND due_day BETWEEN DATE '2026-06-15' AND DATE '2026-06-29'
+GROUP BY due_day ORDER BY due_day
+"""
+
+
 def topic_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Existing tasks per (topic name, status)."""
     ws = load_workspace(spark, root)
