@@ -17,4 +17,13 @@ Layout:
 * ``streaming``   Structured Streaming versions of the incremental jobs
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# The few helpers that run in Python workers (the per-file block scan, the file
+# tree reader) are shipped by value, so executors need PySpark but not this
+# package on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["schema", "session"]
