@@ -18,6 +18,14 @@ _SHORT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _LONG = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive datetime, whatever the session time zone.
+
+    The value goes in as text, so no time zone conversion can shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def task_day(c: Column | str) -> Column:
     """The calendar day named by a task date text, or NULL if it is not a valid date."""
     c = col_(c)

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taskmill.functions.dates import ntz_literal
 from taskmill.functions.text import is_blank, null_if_empty
 from taskmill.operators.keys import append_with_ids, ensure_users, max_id, register_files, register_topics
 from taskmill.operators.query import idle_users
@@ -58,7 +59,7 @@ def _split(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _ts(run: RunSettings) -> Column:
-    return F.lit(run.as_of).cast("timestamp_ntz")
+    return ntz_literal(run.as_of)
 
 
 def _task_exists(requests: DataFrame, tasks: DataFrame) -> DataFrame:

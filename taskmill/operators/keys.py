@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taskmill.functions.dates import ntz_literal
 from taskmill.session import checkpoint_root
 
 
@@ -110,7 +111,7 @@ def append_with_ids(rows: DataFrame, order: Sequence[Column | str], above: int,
 
 
 def _ts(as_of: _dt.datetime) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def register_files(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskmill.functions.dates import ntz_literal
 from taskmill.operators import extract as ex
 from taskmill.operators import todotxt as tt
 from taskmill.operators.keys import append_with_ids, max_id, register_files, smallest_id_by_name
@@ -100,7 +101,7 @@ def build_tasks(
         F.lit(run.as_of_text).alias("created_at"),
         _null("string").alias("due_date"),
         _null("string").alias("completed_at"),
-        F.lit(run.as_of).cast("timestamp_ntz").alias("updated_at"),
+        ntz_literal(run.as_of).alias("updated_at"),
     )
     return ws.replace(tasks=ws["tasks"].unionByName(new_tasks), files=files)
 
@@ -137,7 +138,7 @@ def import_todotxt(ws: Workspace, todo_lines: DataFrame, run: RunSettings) -> Wo
         F.coalesce("created_at", F.lit(run.as_of_text)).alias("created_at"),
         "due_date",
         "completed_at",
-        F.lit(run.as_of).cast("timestamp_ntz").alias("updated_at"),
+        ntz_literal(run.as_of).alias("updated_at"),
     )
     links, topics = tt.link_imported_topics(numbered.select("path", "line_no", "topics"), ws["topics"], run.as_of)
     new_links = links.join(numbered.select("path", "line_no", F.col("id").alias("task_id")), ["path", "line_no"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskmill.functions.dates import task_day
+from taskmill.functions.dates import ntz_literal, task_day
 from taskmill.operators.query import is_done, is_incomplete
 
 
@@ -176,7 +176,7 @@ def stale_open_tasks(tasks: DataFrame, users: DataFrame, cutoff) -> DataFrame:
     one such task; the count is a partial aggregate, so a bot owning a large
     share of the tasks is combined map-side.
     """
-    stale = tasks.where(is_incomplete() & (F.col("updated_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    stale = tasks.where(is_incomplete() & (F.col("updated_at") < ntz_literal(cutoff)))
     per_owner = stale.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("stale"), F.min("updated_at").alias("oldest_update")
     )
@@ -192,8 +192,6 @@ def due_soon(tasks: DataFrame, today_text: str, horizon_text: str) -> DataFrame:
     The comparison is on the stored text cut to its day, so ``2026-06-20`` and
     ``2026-06-20 09:00:00`` are the same day; text that is not a date is left out.
     """
-    from taskmill.functions.dates import task_day
-
     day = task_day("due_date")
     window = is_incomplete() & day.isNotNull() & (day >= F.to_date(F.lit(today_text))) & (
         day <= F.to_date(F.lit(horizon_text))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from taskmill import schema
+from taskmill.functions.dates import ntz_literal
 from taskmill.operators import loading as ld
 from taskmill.operators import stats as st
 from taskmill.operators.keys import max_id
@@ -152,7 +153,7 @@ def _with_batches(spark: SparkSession, ws: Workspace, out: str, below: int, name
 def _stamped(new_tasks: DataFrame) -> DataFrame:
     """New task rows with ``updated_at`` set to the time their batch is committed (UTC)."""
     now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
-    return new_tasks.withColumn("updated_at", F.lit(now).cast("timestamp_ntz")).select(*TASK_COLUMNS)
+    return new_tasks.withColumn("updated_at", ntz_literal(now)).select(*TASK_COLUMNS)
 
 
 def build_tasks_stream(
