@@ -254,3 +254,15 @@ def test_validate(spark, ws):
     got = {r.seq: r.reason for r in verdicts.collect()}
     assert got == {1: "unknown op", 2: "no selector", 3: "empty status", 4: "no target", 5: "empty name", 6: None}
     assert [r.seq for r in good.collect()] == [6] and bad.count() == 5
+
+
+def test_stamps_do_not_depend_on_the_session_time_zone(spark, ws):
+    req = _req(spark, {"seq": 1, "op": "user_add", "user": "zoe"}, {"seq": 2, "op": "done", "task_id": 10})
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        zoe = {r.user: r for r in ch.add_users(ws, req, RUN).workspace["users"].collect()}["zoe"]
+        done = _tasks(ch.set_status(ws, req, RUN))[10]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert zoe.created_at == RUN.as_of and done.updated_at == RUN.as_of
