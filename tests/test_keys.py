@@ -47,3 +47,16 @@ def test_append_with_ids_is_consecutive_and_above_every_used_id(spark, data_dir)
         ws["project_tasks"].agg(F.max("task_id")).first()[0],
     )
     assert ids[0] == used + 1
+
+
+def test_ids_do_not_depend_on_the_shuffle_partition_count(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(tuple(r) for r in loading.append_with_ids(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
