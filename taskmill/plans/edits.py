@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taskmill.operators import changes as ch
-from taskmill.session import DEFAULT_RUN, RunSettings
+from taskmill.session import DEFAULT_RUN, RunSettings, fresh_dir
 from taskmill.sources.tables import load_workspace, save_tables
 
 
@@ -110,9 +110,18 @@ def prune_users(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN)
     return ch.prune_users(load_workspace(spark, root), run).workspace["users"]
 
 
-def validate_change_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Each distinct request with the reason it is malformed (NULL when well-formed)."""
-    verdicts, _, _ = ch.validate_change_requests(load_workspace(spark, root)["change_requests"])
+def validate_change_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each distinct request with the reason it is malformed (NULL when well-formed).
+
+    The malformed requests are written to ``<out>/quarantine.parquet`` with their
+    reason and the well-formed ones, unchanged, to ``<out>/requests.parquet``
+    (``out`` defaults to a new folder under the checkpoint root), so the change
+    jobs can read a clean log.
+    """
+    verdicts, good, quarantined = ch.validate_change_requests(load_workspace(spark, root)["change_requests"])
+    out = out or fresh_dir(spark, "validated")
+    quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine.parquet")
+    good.write.mode("errorifexists").parquet(f"{out}/requests.parquet")
     return verdicts
 
 

@@ -266,3 +266,15 @@ def test_stamps_do_not_depend_on_the_session_time_zone(spark, ws):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert zoe.created_at == RUN.as_of and done.updated_at == RUN.as_of
+
+
+def test_validation_job_writes_quarantine_and_clean_log(spark, data_dir):
+    import tempfile
+
+    from taskmill.plans import edits
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/validated"
+    verdicts = edits.validate_change_requests(spark, f"{data_dir}/odd", out)
+    bad = verdicts.where("reason IS NOT NULL").count()
+    assert spark.read.parquet(f"{out}/quarantine.parquet").count() == bad > 0
+    assert spark.read.parquet(f"{out}/requests.parquet").count() == verdicts.count() - bad
