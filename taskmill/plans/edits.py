@@ -1,10 +1,10 @@
 """Jobs that apply one kind of change request from the change log to a workspace.
 
 Each job reads the workspace and its ``change_requests`` table, applies the
-requests of one kind and returns the changed table. ``apply_and_save`` writes
-every changed table and the rejected requests to a new folder, which is how a
-data team runs them in production; the ``(spark, root)`` jobs return the main
-table for inspection.
+requests of one kind, writes every table it changed together with the rejected
+requests (and a report where the operation has one) to a new folder under the
+checkpoint root, and returns the main table read back from that folder. The
+folder it read is never touched.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taskmill.operators import changes as ch
 from taskmill.session import DEFAULT_RUN, RunSettings, fresh_dir
-from taskmill.sources.tables import load_workspace, save_tables
+from taskmill.sources.tables import load_workspace, read_table, save_tables
 
 
 def apply_and_save(outcome: ch.ChangeOutcome, out_dir: str, tables: list[str]) -> str:
@@ -25,14 +25,18 @@ def apply_and_save(outcome: ch.ChangeOutcome, out_dir: str, tables: list[str]) -
     return out_dir
 
 
-def _run(op, spark: SparkSession, root: str, table: str, run: RunSettings) -> DataFrame:
+def _run(op, spark: SparkSession, root: str, table: str, run: RunSettings, changed: tuple[str, ...] = ()) -> DataFrame:
+    """Apply one kind of request, write the changed tables, rejected requests and report to
+    a new folder under the checkpoint root, and return ``table`` read back from it."""
     ws = load_workspace(spark, root)
-    return op(ws, ws["change_requests"], run).workspace[table]
+    outcome = op(ws, ws["change_requests"], run)
+    out = apply_and_save(outcome, fresh_dir(spark, op.__name__), [table, *changed])
+    return read_table(spark, out, table)
 
 
 def create_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Tasks after appending one task per accepted create request."""
-    return _run(ch.create_tasks, spark, root, "tasks", run)
+    """Tasks after appending one task per accepted create request (new owners and files saved too)."""
+    return _run(ch.create_tasks, spark, root, "tasks", run, ("users", "files"))
 
 
 def update_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -61,32 +65,32 @@ def rename_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN)
 
 
 def delete_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Tasks left after delete requests."""
-    return _run(ch.delete_tasks, spark, root, "tasks", run)
+    """Tasks left after delete requests (their topic links and memberships are removed too)."""
+    return _run(ch.delete_tasks, spark, root, "tasks", run, ("task_topics", "project_tasks"))
 
 
 def tag_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Topic links after tag requests."""
-    return _run(ch.tag_tasks, spark, root, "task_topics", run)
+    """Topic links after tag requests (new topics saved too)."""
+    return _run(ch.tag_tasks, spark, root, "task_topics", run, ("topics",))
 
 
 def reassign_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Tasks after reassign requests."""
-    return _run(ch.reassign_tasks, spark, root, "tasks", run)
+    """Tasks after reassign requests (new owners saved too)."""
+    return _run(ch.reassign_tasks, spark, root, "tasks", run, ("users",))
 
 
 def reassign_all(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Tasks after reassign-all requests."""
-    return _run(ch.reassign_all, spark, root, "tasks", run)
+    """Tasks after reassign-all requests (new target users saved too)."""
+    return _run(ch.reassign_all, spark, root, "tasks", run, ("users",))
 
 
 def subscribe_users(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Subscriptions after subscribe requests."""
-    return _run(ch.subscribe_users, spark, root, "user_topics", run)
+    """Subscriptions after subscribe requests (new users and topics saved too)."""
+    return _run(ch.subscribe_users, spark, root, "user_topics", run, ("users", "topics"))
 
 
 def unsubscribe_users(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Subscriptions left after unsubscribe requests."""
+    """Subscriptions left after unsubscribe requests; the report lists topics left orphaned."""
     return _run(ch.unsubscribe_users, spark, root, "user_topics", run)
 
 
@@ -101,13 +105,15 @@ def remove_users(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN)
 
 
 def force_delete_users(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Users left after forced delete requests."""
+    """Users left after forced delete requests; the report counts the tasks each leaves behind."""
     return _run(ch.force_delete_users, spark, root, "users", run)
 
 
 def prune_users(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Users left after removing everyone (but the caller) who owns no task."""
-    return ch.prune_users(load_workspace(spark, root), run).workspace["users"]
+    """Users left after removing everyone (but the caller) who owns no task; the report counts them."""
+    outcome = ch.prune_users(load_workspace(spark, root), run)
+    out = apply_and_save(outcome, fresh_dir(spark, "prune_users"), ["users"])
+    return read_table(spark, out, "users")
 
 
 def validate_change_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -127,7 +133,6 @@ def validate_change_requests(spark: SparkSession, root: str, out: str | None = N
 
 # Requests of one op, each seq once.
 _REQ = "(SELECT DISTINCT * FROM change_requests WHERE op IN ({ops}))"
-_TASK_COLS = "id, user_id, file_id, line_start, line_end, priority, content, title, status, created_at, due_date, completed_at"
 
 
 def _single_field_sql(ops: str, field: str, value: str, reject: str) -> str:
