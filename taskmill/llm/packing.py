@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 
 from taskmill.llm.encoding import make_encoder, read_tokenizer
 
-GROUPS = 64
-SMALL_SHARE = 8  # lengths up to capacity / 8 are small
+GROUPS = 256
+SMALL_SHARE = 4  # lengths up to capacity / 4 are small
 BUCKET_ROWS = 5_000
 
 

@@ -179,17 +179,18 @@ def pseudonym(value: Column, key: str) -> Column:
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """``docs`` with every valid personal value in ``text`` replaced, and the number of replacements."""
-    old = F.col(text)
+    old, helper = docs[text], "_found"
+    while helper in docs.columns:
+        helper += "_"
     found = F.regexp_extract_all(old, F.lit(CANDIDATE), F.lit(0))
     new = F.transform(found, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
     # The text between the values, each piece followed by its value's pseudonym.
-    pieces = F.zip_with(F.split(old, CANDIDATE, -1), F.col("_new"),
+    pieces = F.zip_with(F.split(old, CANDIDATE, -1), F.col(helper),
                         lambda gap, v: F.concat(gap, F.coalesce(v["new"], v["old"], F.lit(""))))
-    replaced = F.size(F.filter("_new", lambda v: v["new"].isNotNull()))
-    some = F.col("_new").isNotNull() & (F.size("_new") > 0)
+    replaced = F.size(F.filter(helper, lambda v: v["new"].isNotNull()))
+    some = F.coalesce(F.size(helper) > 0, F.lit(False))
     return (
-        docs.withColumn("_new", F.when(old.rlike(HINT), new))
-        .withColumns({text: F.when(some, F.array_join(pieces, "")).otherwise(old),
-                      count: F.when(some, replaced).otherwise(0)})
-        .drop("_new")
+        docs.withColumn(helper, F.when(old.rlike(HINT), new))
+        .withColumns({text: F.when(some, F.array_join(pieces, "")).otherwise(old), count: F.when(some, replaced).otherwise(0)})
+        .drop(helper)
     )

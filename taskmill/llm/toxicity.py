@@ -107,7 +107,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> tuple
     savings = np.array([largest(t) for _, t in sample])
     is_toxic = np.array([k for k, _ in sample])
     # The threshold with the best balanced accuracy; between equals, the middle.
-    cuts = np.unique(savings) + 0.5
+    values = np.unique(savings)
+    cuts = (values[1:] + values[:-1]) / 2 if len(values) > 1 else values + 0.5
     right = [(savings[is_toxic == 1] > c).mean() + (savings[is_toxic == 0] <= c).mean() for c in cuts]
     best = cuts[np.isclose(right, max(right))]
     return books[0], books[1], float((best[0] + best[-1]) / 2)
