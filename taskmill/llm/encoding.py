@@ -11,13 +11,16 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Sequence
+import struct
+from collections.abc import Callable
 
 import numpy as np
 
 # Unicode white space as the tokenizers' own patterns see it (U+001C to U+001F do not count).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-MEMO_PIECES = 400_000
+# Precomposed Latin letters: a run of them is one word for every supported tokenizer.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+MEMO_PIECES = 600_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -39,29 +42,42 @@ def piece_pattern(tokenizer: str) -> str:
     raise ValueError("this kind of tokenizer is not supported: its pieces depend on each other")
 
 
-def make_encoder(tokenizer: str) -> Callable[[Sequence[str]], list[np.ndarray]]:
-    """A function from texts to arrays of ids (unsigned 32-bit). Call it inside a task."""
+def make_encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids (unsigned 32-bit). Call it inside a task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     from tokenizers import Tokenizer
 
-    model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True  # control strings in a text are ordinary text
-    pieces_of = re.compile(piece_pattern(tokenizer)).findall
-    memo: dict[str, bytes] = {}
-
-    def encode(texts: Sequence[str]) -> list[np.ndarray]:
-        out = []
-        for text in texts:
-            pieces = pieces_of(text)
-            new = [p for p in set(pieces) if p not in memo]
-            if len(memo) + len(new) > MEMO_PIECES:
-                memo.clear()
-                new = list(set(pieces))
-            for at in range(0, len(new), 4096):
-                part = new[at : at + 4096]
-                for piece, got in zip(part, model.encode_batch_fast(part, add_special_tokens=False)):
-                    memo[piece] = np.array(got.ids, dtype="<u4").tobytes()
-            out.append(np.frombuffer(b"".join(map(memo.__getitem__, pieces)), dtype="<u4"))
-        return out
+    whole = Tokenizer.from_str(tokenizer)
+    whole.encode_special_tokens = True  # control strings in a text are ordinary text
+    model, split, normal = whole.model, whole.pre_tokenizer, whole.normalizer
+    word = re.compile(f"( ?[{LETTERS}]+)([.,]?)").fullmatch
+
+    def in_model(letter: str) -> str:
+        """A letter as the model's vocabulary writes it."""
+        return "".join(part for part, _ in split.pre_tokenize_str(normal.normalize_str(letter) if normal else letter))
+
+    written = {ord(c): in_model(c) for c in map(chr, range(256)) if re.match(f"[ {LETTERS}]", c)}
+
+    def packed(*ids: int) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    class Memo(dict):
+        def __missing__(self, piece: str) -> bytes:
+            found = word(piece)
+            if found and found[2]:
+                ids = self[found[1]] + self[found[2]]
+            elif found:
+                ids = packed(*[t.id for t in model.tokenize(piece.translate(written))])
+            else:
+                ids = packed(*whole.encode(piece, add_special_tokens=False).ids)
+            self[piece] = ids
+            return ids
+
+    memo, pieces_of = Memo(), re.compile(piece_pattern(tokenizer)).findall
+
+    def encode(text: str) -> np.ndarray:
+        if len(memo) > MEMO_PIECES:
+            memo.clear()
+        return np.frombuffer(b"".join(map(memo.__getitem__, pieces_of(text))), dtype="<u4")
 
     return encode

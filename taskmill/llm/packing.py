@@ -51,7 +51,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int,
                 rows = []
                 part = batch.iloc[at : at + 256]
                 for key, text in zip(part["doc_id"], part["text"]):
-                    ids = np.append(encode([text])[0], np.uint32(end_id)).astype("<u4")
+                    ids = np.append(encode(text), np.uint32(end_id)).astype("<u4")
                     edges = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     for piece, (start, end) in enumerate(zip(edges, edges[1:])):
                         data = ids[start:end].tobytes()

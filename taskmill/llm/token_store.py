@@ -76,7 +76,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
                 if file is None:
                     name, keys, sizes, held = uuid.uuid4().hex, [], [], 0
                     file = system.open_output_stream(f"{root}/{name}.ids", buffer_size=1 << 20)
-                ids = np.append(encode([text])[0], np.uint32(end_id))
+                ids = np.append(encode(text), np.uint32(end_id))
                 file.write(ids.astype(f"<u{width}").tobytes())
                 keys.append(key)
                 sizes.append(len(ids))
