@@ -98,7 +98,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     ).checkpoint()
     seen = _with_suspicion(rows, *crowded_places(rows))
     maybe = seen.where("_maybe")
-    grouped = maybe.join(_groups(maybe), "text_sha256")
+    # Written first, so the groups are summed before their shuffle and a large group's rows can be split in the join.
+    grouped = maybe.join(_groups(maybe).checkpoint(), "text_sha256")
     columns = ("doc_id", "keep_id", F.col("group_size").cast("long").alias("group_size"),
                F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     alone = seen.where("NOT _maybe").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
