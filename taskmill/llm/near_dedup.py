@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 28, 7
 MINIMA = BANDS * BAND_ROWS
 SIGNATURE_WORDS = 4  # 64-bit words for each of the two bit planes
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 17
 CHUNK_BYTES = 1 << 20
 # Standard errors below the threshold at which an estimate rules a pair out.
 MARGIN = 5.5
