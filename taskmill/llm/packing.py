@@ -37,7 +37,7 @@ from taskmill.llm.encoding import make_encoder, read_tokenizer
 
 GROUPS = 256
 SMALL_SHARE = 4  # lengths up to capacity / 4 are small
-BUCKET_ROWS = 5_000
+BUCKET_ROWS = 1_000
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, keep_ids: bool = False) -> DataFrame:
