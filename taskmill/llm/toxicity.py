@@ -21,7 +21,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -33,7 +33,6 @@ from taskmill.llm.labels import training_sample
 PER_CLASS = 2500
 WINDOW = 32
 CODE_BYTES = 12
-DICTIONARY_WORDS = 2000
 MEMO_WORDS = 300_000
 
 
@@ -51,21 +50,21 @@ def code(word: bytes) -> bytes:
     return hashlib.blake2b(word, digest_size=CODE_BYTES).digest()
 
 
-def typical_words(one: Iterable[set[bytes]], other: Iterable[set[bytes]], most: int = DICTIONARY_WORDS) -> list[bytes]:
-    """Words that occur in clearly more texts of ``one`` than of ``other``, the clearest last.
+def typical_words(one: list[list[bytes]], other: list[list[bytes]]) -> list[bytes]:
+    """Words that are typical of the texts of ``one``, given as lists of words.
 
-    A word counts if its share of texts differs by more than four standard errors.
+    A word counts once for each different word before it, so the words of a text that
+    has many copies weigh no more than those of any other. A word is typical if it
+    occurs over ten times as often a text as in ``other``, by more than four standard errors.
     """
-    one, other = list(one), list(other)
-    a, b = Counter(w for t in one for w in t), Counter(w for t in other for w in t)
-    found = []
-    for word, n in a.items():
-        p, q = n / len(one), b[word] / len(other)
-        mean = (n + b[word]) / (len(one) + len(other))
-        z = (p - q) / math.sqrt(mean * (1 - mean) * (1 / len(one) + 1 / len(other)) + 1e-12)
-        if z > 4 and p > 2 * q:
-            found.append((z, word))
-    return [word for _, word in sorted(found)[-most:]]
+    a, b = (Counter(word for _, word in {pair for t in texts for pair in zip([b"", *t], t)}) for texts in (one, other))
+
+    def typical(word: bytes) -> bool:
+        p, q = min(1.0, a[word] / len(one)), min(1.0, b[word] / len(other))
+        mean = (p * len(one) + q * len(other)) / (len(one) + len(other))
+        return p > 10 * q and p - q > 4 * math.sqrt(mean * (1 - mean) * (1 / len(one) + 1 / len(other)))
+
+    return [word for word in sorted(a) if typical(word)]
 
 
 def window_scorer(toxic: bytes, ordinary: bytes) -> Callable[[str], int]:
@@ -98,7 +97,7 @@ def window_scorer(toxic: bytes, ordinary: bytes) -> Callable[[str], int]:
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> tuple[bytes, bytes, float] | None:
     """Dictionaries and threshold from the labels of documents that are not held out."""
     sample = [(r["label"], r["text"]) for r in training_sample(docs, labels, "toxic", per_class).toLocalIterator()]
-    toxic, ordinary = ([set(words_of(t)) for k, t in sample if k == want] for want in (1, 0))
+    toxic, ordinary = ([words_of(t) for k, t in sample if k == want] for want in (1, 0))
     if not toxic or not ordinary:
         return None
     filler = b"".join(code(b"filler %d" % i) for i in range(8))
