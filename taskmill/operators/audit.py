@@ -156,6 +156,8 @@ def stats_report(ws, today_text: str, include=None) -> DataFrame:
         .groupBy("user")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count"))
     )
+    # A global aggregate has a row even if there are no tasks.
+    totals = part("total").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("count", "overdue")])
     wanted = set(REPORT_SECTIONS if include is None else include)
     # Both topic sections come from one aggregate: each row is emitted as often as asked.
     topic_names = [s for s in ("topics", "tasks_per_topic") if s in wanted]
@@ -175,14 +177,14 @@ def stats_report(ws, today_text: str, include=None) -> DataFrame:
             section("due", part("due").where(F.col("due_date").isNotNull()), F.col("due_date"), "count"),
             section("completed", latest("completed", "_has_completed", "_completed_day"),
                     F.date_format("_completed_day", "yyyy-MM-dd"), "count"),
-            section("overdue", part("total"), None, "overdue"),
+            section("overdue", totals, None, "overdue"),
         ],
         "users": lambda: [section("users", owners, F.col("user"), "count")],
         "subscriptions": lambda: [
             section("subscriptions", st.subscription_counts(users, subs), F.col("user"), "subscription_count")
         ],
     }
-    parts = [section("total", part("total"), None, "count")]
+    parts = [section("total", totals, None, "count")]
     for name in REPORT_SECTIONS:
         if name in wanted and name in builders:
             parts.extend(builders[name]())

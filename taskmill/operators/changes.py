@@ -368,8 +368,11 @@ def reassign_all(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
     rejected = rejected.drop("_known")
     sources = ws["users"].select(F.col("user").alias("_src"), F.col("id").alias("_src_id"))
     owned = ws["tasks"].where(F.col("user_id").isNotNull()).select(F.col("id").alias("_tid"), F.col("user_id").alias("_src_id"))
-    hits = accepted.join(sources, F.col("user") == F.col("_src")).join(owned, "_src_id")
-    movers = accepted.join(hits.select("seq").distinct(), "seq", "left_semi")
+    busy = sources.join(owned.select("_src_id").distinct(), "_src_id").select("_src").distinct()
+    movers = accepted.join(busy, F.col("user") == F.col("_src"), "left_semi")
+    # Only a source's latest request takes effect, so each task is met once however many requests name its owner.
+    latest = accepted.groupBy("user").agg(F.max_by(F.struct("seq", "to_user", "unassign"), "seq").alias("_last")).select("user", "_last.*")
+    hits = latest.join(sources, F.col("user") == F.col("_src")).join(owned, "_src_id")
     users = ensure_users(
         ws["users"], movers.where(~unassign).select(F.col("to_user").alias("user"), "seq", "actor"), run.as_of,
         ws["tasks"], ws["user_topics"],

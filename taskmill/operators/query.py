@@ -214,7 +214,7 @@ def task_topic_lists(task_topics: DataFrame, topics: DataFrame) -> DataFrame:
 
 def idle_users(users: DataFrame, tasks: DataFrame, caller: str) -> DataFrame:
     """Users other than the caller whose id owns no task of any status."""
-    owners = tasks.select(F.col("user_id").alias("owner_id")).where(F.col("owner_id").isNotNull())
+    owners = tasks.select(F.col("user_id").alias("owner_id")).where(F.col("owner_id").isNotNull()).distinct()
     return (
         users.filter(~F.col("user").eqNullSafe(F.lit(caller)))
         .join(owners, users["id"] == owners["owner_id"], "left_anti")
@@ -224,8 +224,8 @@ def idle_users(users: DataFrame, tasks: DataFrame, caller: str) -> DataFrame:
 
 def orphan_topics(topics: DataFrame, task_topics: DataFrame, user_topics: DataFrame) -> DataFrame:
     """Topics that no link names and no subscription names, dangling links included."""
-    tt = task_topics.select(F.col("topic_id").alias("tid"))
-    ut = user_topics.select(F.col("topic_id").alias("tid"))
+    tt = task_topics.select(F.col("topic_id").alias("tid")).distinct()
+    ut = user_topics.select(F.col("topic_id").alias("tid")).distinct()
     return (
         topics.join(tt, topics["id"] == tt["tid"], "left_anti")
         .join(ut, topics["id"] == ut["tid"], "left_anti")

@@ -12,18 +12,21 @@ final step. The counts are exact, which satisfies any error bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps estimates
-# well inside a 5% error bound.
-SKETCH_RSD = 0.01
+# Base-2 logarithm of the sketch's buckets: 14 keeps small counts exact and large ones within 1%.
+SKETCH_LOG2 = 14
 
 
-def approx_topic_summary(topics: DataFrame, task_topics: DataFrame, user_topics: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LOG2))
+
+
+def approx_topic_summary(topics: DataFrame, task_topics: DataFrame, user_topics: DataFrame) -> DataFrame:
     """Per topic row: approximate distinct tasks and subscribers (exactly 0 when there are none)."""
-    tasks_n = task_topics.groupBy("topic_id").agg(F.approx_count_distinct("task_id", rsd).alias("task_count"))
-    subs_n = user_topics.groupBy("topic_id").agg(F.approx_count_distinct("user_id", rsd).alias("subscriber_count"))
+    tasks_n = task_topics.groupBy("topic_id").agg(_distinct("task_id").alias("task_count"))
+    subs_n = user_topics.groupBy("topic_id").agg(_distinct("user_id").alias("subscriber_count"))
     return (
         topics.select("id", "topic")
         .join(tasks_n, topics["id"] == tasks_n["topic_id"], "left")

@@ -107,9 +107,13 @@ FROM f
 
 
 def link_imported_topics(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Topic ids for every (line, topic name) of the todo.txt lists, new names numbered in name order."""
+    """Topic ids for every (line, topic name) of the todo.txt lists, new names numbered in name order.
+
+    The topics with the new names are written to a new folder.
+    """
     ws = load_workspace(spark, root)
-    links, _ = tt.link_imported_topics(tt.parse_todotxt(ws["todo_lines"]), ws["topics"], run.as_of)
+    links, topics = tt.link_imported_topics(tt.parse_todotxt(ws["todo_lines"]), ws["topics"], run.as_of)
+    save_tables({"topics": topics}, fresh_dir(spark, "imported-topics"))
     return links
 
 

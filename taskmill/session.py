@@ -50,7 +50,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
@@ -82,19 +83,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work (regular expressions over long text) at least one partition per core.
-
-    A large table already arrives in many splits and is returned unchanged; a
-    table stored as a single Parquet row group would otherwise be processed by
-    one task however many cores there are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/taskmill/{label}-{uuid.uuid4().hex}"

@@ -86,15 +86,11 @@ def explode_lines(corpus: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _walk(base: str, start: str, recursive: bool = True):
-    """Yield regular files under ``start`` (hidden names included) as rows."""
+    """Yield regular files under ``start`` (hidden names included) as rows; a folder that cannot be read is an error."""
     stack = [start]
     while stack:
         current = stack.pop()
-        try:
-            entries = list(os.scandir(current))
-        except (FileNotFoundError, NotADirectoryError, PermissionError):
-            continue
-        for entry in entries:
+        for entry in list(os.scandir(current)):
             if entry.is_symlink():
                 continue
             if entry.is_dir():

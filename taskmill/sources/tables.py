@@ -25,11 +25,14 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schema.ALL_TABLES[name])
 
 
+OPTIONAL_TABLES = ("projects", "project_users", "project_topics")
+
+
 class Workspace(dict):
     """A mapping of table name to DataFrame, loaded lazily from one folder.
 
-    Missing tables of the ten workspace tables (for example ``projects``, which
-    nothing writes) read as empty tables with their schema.
+    The project tables are optional and read as empty when they are missing; any
+    other missing table is an error.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, tables: Mapping[str, DataFrame] | None = None):
@@ -44,7 +47,7 @@ class Workspace(dict):
             try:
                 df = read_table(self.spark, self.root, name)
             except Exception as exc:
-                if name in schema.WORKSPACE and "PATH_NOT_FOUND" in str(exc):
+                if name in OPTIONAL_TABLES and "PATH_NOT_FOUND" in str(exc):
                     df = empty_table(self.spark, name)
                 else:
                     raise

@@ -9,6 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from taskmill import schema
+from taskmill.operators.components import connected_components
 from taskmill.operators import similarity as sim
 from taskmill.operators import suggest as sg
 from taskmill.plans import discovery, reports
@@ -138,11 +139,11 @@ def test_suggestions_never_fall_below_the_prior_on_the_tables(spark, data_dir):
     assert hits >= 0.95 * baseline
 
 
-def test_connected_labels_on_a_long_chain_and_a_star(spark):
+def test_connected_components_on_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(1, 200)]
     star = [(1000, 1000 + k) for k in range(1, 50)]
     edges = spark.createDataFrame(chain + star + [(5000, 5001)], "src long, dst long")
-    got = {r.node: r.label for r in sim.connected_labels(edges).collect()}
+    got = {r.node: r.component for r in connected_components(edges, "src", "dst").collect()}
     assert all(got[i] == 1 for i in range(1, 201))
     assert all(got[1000 + k] == 1000 for k in range(0, 50))
     assert got[5001] == 5000 and len(got) == 200 + 50 + 2
