@@ -104,17 +104,15 @@ def _load(system, path: str) -> dict[str, np.ndarray]:
         return {name: data[name] for name in data.files}
 
 
-def fetch(index: dict[str, np.ndarray], file, width: int, key: int) -> list[tuple[int, np.ndarray]]:
-    """The documents of one key in an open shard, as (ids before it in the shard, ids)."""
-    number = look_up(index, np.array([key]))[0]
-    if number < 0:
-        return []
-    first, count = index["runs"][number]
-    found = []
-    for start, end in zip(index["offsets"][first : first + count], index["offsets"][first + 1 : first + count + 1]):
-        file.seek(int(start) * width)
-        found.append((int(start), np.frombuffer(file.read(int(end - start) * width), dtype=f"<u{width}").astype("<u4")))
-    return found
+def fetch(index: dict[str, np.ndarray], file, width: int, keys: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The documents of ``keys`` in an open shard, as (key, ids before it in the shard, ids); unknown keys give none."""
+    numbers = look_up(index, keys)
+    known = numbers >= 0
+    for key, (first, count) in zip(keys[known].tolist(), index["runs"][numbers[known]].tolist()):
+        edges = index["offsets"][first : first + count + 1].tolist()
+        for start, end in zip(edges, edges[1:]):
+            file.seek(start * width)
+            yield key, start, np.frombuffer(file.read((end - start) * width), dtype=f"<u{width}").astype("<u4")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,10 +125,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 index = _load(system, f"{root}/{shard.name}.index")
                 with system.open_input_file(f"{root}/{shard.name}.ids") as file:
                     rows, held = [], 0
-                    for key in index["keys"].tolist():
-                        for start, ids in fetch(index, file, shard.width, key):
-                            rows.append((key, int(shard.start) + start, ids.tobytes()))
-                            held += len(ids)
+                    for key, start, ids in fetch(index, file, shard.width, index["keys"]):
+                        rows.append((key, int(shard.start) + start, ids.tobytes()))
+                        held += len(ids)
                         if held > 1 << 21:
                             yield pd.DataFrame(rows, columns=["doc_id", "start", "ids"])
                             rows, held = [], 0
