@@ -229,7 +229,7 @@ def create_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
         _ts(run).alias("updated_at"),
     )
     out = ws.replace(tasks=ws["tasks"].unionByName(new_tasks), users=users, files=files)
-    return ChangeOutcome(out, rejected)
+    return ChangeOutcome(out, rejected, extra={"created": numbered.select("id", "seq")})
 
 
 def delete_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) -> ChangeOutcome:
@@ -477,17 +477,14 @@ def force_delete_users(ws: Workspace, change_requests: DataFrame, run: RunSettin
 
 # --- several kinds at once -----------------------------------------------------------------
 
-PATCH_FIELDS = ["content", "title", "priority", "status", "due_date", "user_id"]
+PATCH_FIELDS = UPDATE_FIELDS
 
 
 def patch_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) -> ChangeOutcome:
     """Apply every field-setting request kind in one patch, the latest ``seq`` winning per task and field.
 
-    Covers update, rename, status, done, priority, deadline, reassign and
-    reassign_all, so a status set by an update at seq 10 beats a status request
-    at seq 5 whatever their kinds. Ownership for reassign_all is judged on the
-    input tasks; owners named by reassign requests and reassign_all targets
-    that receive tasks are created first.
+    Covers update, rename, status, done, priority and deadline, so a status set
+    by an update at seq 10 beats a status request at seq 5 whatever their kinds.
     """
     tasks = ws["tasks"]
     empty_flags = {f: F.lit(False) for f in PATCH_FIELDS}
@@ -495,7 +492,7 @@ def patch_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
     def shaped(df: DataFrame, values: dict[str, Column]) -> DataFrame:
         cols = []
         for f in PATCH_FIELDS:
-            dtype = "long" if f == "user_id" else ("int" if f == "priority" else "string")
+            dtype = "int" if f == "priority" else "string"
             cols.append(values.get(f, F.lit(None)).cast(dtype).alias(f))
             cols.append((F.lit(True) if f in values else empty_flags[f]).alias(f"_s_{f}"))
         return df.select("_tid", "seq", *cols)
@@ -512,7 +509,6 @@ def patch_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
     upd_m = _select_tasks(upd_ok, tasks)
     upd_shaped = upd_m.select(
         "_tid", "seq", *[c for f in UPDATE_FIELDS for c in (F.col(f), F.col(f).isNotNull().alias(f"_s_{f}"))],
-        F.lit(None).cast("long").alias("user_id"), F.lit(False).alias("_s_user_id"),
     )
 
     singles = [
@@ -528,32 +524,6 @@ def patch_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
         rejected_parts.append(bad)
         parts.append(shaped(ok.where(F.col("task_id").isNotNull()).withColumn("_tid", F.col("task_id")), {field_: value}))
 
-    unassign = F.coalesce(F.col("unassign"), F.lit(False))
-    ra = _task_exists(requests_for(change_requests, "reassign"), tasks)
-    ra_ok, ra_bad = _split(_reject(ra, [(~F.col("_task_known"), "unknown task"), (~unassign & is_blank("user"), "no target")]))
-    rejected_parts.append(ra_bad.drop("_task_known"))
-    ra_ok = ra_ok.drop("_task_known")
-
-    names = ws["users"].select(F.col("user").alias("_known")).distinct()
-    rall = requests_for(change_requests, "reassign_all").join(names, F.col("user") == F.col("_known"), "left")
-    rall_ok, rall_bad = _split(_reject(rall, [(F.col("_known").isNull(), "unknown user"),
-                                              (~unassign & is_blank("to_user"), "no target")]))
-    rejected_parts.append(rall_bad.drop("_known"))
-    sources = ws["users"].select(F.col("user").alias("_src"), F.col("id").alias("_src_id"))
-    owned = tasks.where(F.col("user_id").isNotNull()).select(F.col("id").alias("_tid"), F.col("user_id").alias("_src_id"))
-    hits = rall_ok.join(sources, F.col("user") == F.col("_src")).join(owned, "_src_id")
-    movers = rall_ok.join(hits.select("seq").distinct(), "seq", "left_semi")
-
-    wanted = ra_ok.where(~unassign).select("user", "seq", "actor").unionByName(
-        movers.where(~unassign).select(F.col("to_user").alias("user"), "seq", "actor")
-    )
-    users = ensure_users(ws["users"], wanted, run.as_of, tasks, ws["user_topics"])
-    ids = _name_ids(users)
-    ra_res = ra_ok.join(ids, "user", "left").withColumn("_tid", F.col("task_id"))
-    parts.append(shaped(ra_res, {"user_id": F.when(unassign, F.lit(None)).otherwise(F.col("_id"))}))
-    rall_res = hits.join(ids.select(F.col("user").alias("to_user"), F.col("_id").alias("_to_id")), "to_user", "left")
-    parts.append(shaped(rall_res, {"user_id": F.when(unassign, F.lit(None)).otherwise(F.col("_to_id"))}))
-
     matches = parts[0]
     for part in parts[1:]:
         matches = matches.unionByName(part)
@@ -561,7 +531,7 @@ def patch_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
     rejected = rejected_parts[0]
     for part in rejected_parts[1:]:
         rejected = rejected.unionByName(part)
-    return ChangeOutcome(ws.replace(tasks=_apply_patch(tasks, patch, PATCH_FIELDS, run), users=users), rejected)
+    return ChangeOutcome(ws.replace(tasks=_apply_patch(tasks, patch, PATCH_FIELDS, run)), rejected)
 
 
 # --- validation --------------------------------------------------------------------------

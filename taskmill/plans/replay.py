@@ -4,19 +4,20 @@ The log is validated first: malformed requests and unknown ops are quarantined
 with their reason. Well-formed requests are then applied in stages, each stage
 reading the tables the previous one produced:
 
-1. ``user_add``;
-2. ``create`` (new tasks get ids, so later stages can name them);
-3. every field-setting kind in one patch (update, rename, status, done,
-   priority, deadline, reassign, reassign_all), the latest ``seq`` winning per
-   task and field whatever the kind;
-4. ``tag``, ``subscribe``, ``unsubscribe``;
+1. ``create`` (new tasks get ids, so later stages can name them);
+2. every field-setting kind in one patch (update, rename, status, done,
+   priority, deadline), the latest ``seq`` winning per task and field;
+3. ``user_add``, ``reassign``, ``reassign_all``, ``subscribe`` and ``unsubscribe``,
+   exactly as if applied one by one in ``seq`` order;
+4. ``tag``;
 5. ``delete``;
 6. ``user_remove``, ``user_del``, ``user_prune``.
 
-Within a stage requests are set-based; across stages the order above stands in
-for ``seq`` order (a delete beats any edit of the same task, an edit of a task
-created in the same log applies). Tables are checkpointed between stages so the
-plan of the last stage does not carry the whole history.
+The last two stages, and titles that select tasks, are judged on the tables that
+the earlier stages left: a delete beats any edit of the same task, and a removed
+user stays removed even if a later request adds the name again. Tables are
+checkpointed between stages so the plan of the last stage does not carry the
+whole history.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskmill.operators import changes as ch
+from taskmill.operators.timeline import apply_in_order
 from taskmill.schema import WORKSPACE
-from taskmill.session import DEFAULT_RUN, RunSettings, fresh_dir
+from taskmill.session import DEFAULT_RUN, RunSettings, checkpoint_root, fresh_dir
 from taskmill.sources.tables import Workspace, load_workspace, save_tables
 
 REPLAYED_TABLES = ["tasks", "files", "topics", "users", "task_topics", "user_topics", "project_tasks"]
@@ -36,19 +38,19 @@ def _cut(ws: Workspace, names: list[str]) -> Workspace:
     return ws.replace(**{n: ws[n].checkpoint(eager=True) for n in names})
 
 
-# The stages in order: the ops each one applies and the tables it changes.
-STAGES = [
-    (("user_add",), ["users"]),
-    (("create",), ["tasks", "users", "files"]),
-    (("update", "rename", "status", "done", "priority", "deadline", "reassign", "reassign_all"), ["tasks", "users"]),
-    (("tag",), ["topics", "task_topics"]),
-    (("subscribe",), ["users", "topics", "user_topics"]),
-    (("unsubscribe",), ["user_topics"]),
-    (("delete",), ["tasks", "task_topics", "project_tasks"]),
-    (("user_remove",), ["users"]),
-    (("user_del",), ["users"]),
-    (("user_prune",), ["users"]),
-]
+# The tables that each op may change, in the order in which the stages apply them.
+CHANGED_BY = {
+    "create": ["tasks", "users", "files"],
+    **dict.fromkeys(("update", "rename", "status", "done", "priority", "deadline"), ["tasks"]),
+    "user_add": ["users"],
+    **dict.fromkeys(("reassign", "reassign_all"), ["tasks", "users"]),
+    "subscribe": ["users", "topics", "user_topics"],
+    "unsubscribe": ["user_topics"],
+    "tag": ["topics", "task_topics"],
+    "delete": ["tasks", "task_topics", "project_tasks"],
+    **dict.fromkeys(("user_remove", "user_del", "user_prune"), ["users"]),
+}
+IN_ORDER = ("user_add", "reassign", "reassign_all", "subscribe", "unsubscribe")
 
 
 def ops_present(change_requests: DataFrame) -> set[str]:
@@ -59,7 +61,7 @@ def ops_present(change_requests: DataFrame) -> set[str]:
 
 def touched_tables(ops: set[str]) -> list[str]:
     """Tables that applying requests of ``ops`` may change."""
-    return [t for t in REPLAYED_TABLES if any(t in tables and set(kinds) & ops for kinds, tables in STAGES)]
+    return [t for t in REPLAYED_TABLES if any(t in CHANGED_BY[op] for op in ops)]
 
 
 def replay(ws: Workspace, change_requests: DataFrame, run: RunSettings) -> tuple[Workspace, DataFrame]:
@@ -69,26 +71,30 @@ def replay(ws: Workspace, change_requests: DataFrame, run: RunSettings) -> tuple
     requests touches only the topic tables.
     """
     _, good, quarantined = ch.validate_change_requests(change_requests)
+    checkpoint_root(ws.spark)
+    good = good.checkpoint()
     present = ops_present(good)
     rejected = [quarantined]
-    apply = {
-        "user_add": lambda w: ch.add_users(w, good, run),
-        "create": lambda w: ch.create_tasks(w, good, run),
-        "update": lambda w: ch.patch_tasks(w, good, run),
-        "tag": lambda w: ch.tag_tasks(w, good, run),
-        "subscribe": lambda w: ch.subscribe_users(w, good, run),
-        "unsubscribe": lambda w: ch.unsubscribe_users(w, good, run),
-        "delete": lambda w: ch.delete_tasks(w, good, run),
-        "user_remove": lambda w: ch.remove_users(w, good, run),
-        "user_del": lambda w: ch.force_delete_users(w, good, run),
-        "user_prune": lambda w: ch.prune_users(w, run),
-    }
-    for kinds, tables in STAGES:
-        if not set(kinds) & present:
+    users_before = ws["users"]
+    created = ws.spark.createDataFrame([], "id long, seq long")
+    stages = [
+        (("create",), lambda w: ch.create_tasks(w, good, run)),
+        (("update", "rename", "status", "done", "priority", "deadline"), lambda w: ch.patch_tasks(w, good, run)),
+        (IN_ORDER, lambda w: apply_in_order(w, users_before, good, created, run)),
+        (("tag",), lambda w: ch.tag_tasks(w, good, run)),
+        (("delete",), lambda w: ch.delete_tasks(w, good, run)),
+        (("user_remove",), lambda w: ch.remove_users(w, good, run)),
+        (("user_del",), lambda w: ch.force_delete_users(w, good, run)),
+        (("user_prune",), lambda w: ch.prune_users(w, run)),
+    ]
+    for ops, apply in stages:
+        used = present.intersection(ops)
+        if not used:
             continue
-        outcome = apply[kinds[0]](ws)
+        outcome = apply(ws)
+        created = outcome.extra.get("created", created)
         rejected.append(outcome.rejected.select(*change_requests.columns, "reason"))
-        ws = _cut(outcome.workspace, tables)
+        ws = _cut(outcome.workspace, touched_tables(used))
     out = rejected[0]
     for part in rejected[1:]:
         out = out.unionByName(part)
