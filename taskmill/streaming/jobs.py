@@ -10,7 +10,8 @@ that a restart from the checkpoint neither loses nor repeats input:
   rows as partition ``batch=<id>`` with dynamic partition overwrite. A batch
   retried after a stop replaces its own partition, and new ids are computed
   only from the input tables and from batches with smaller ids, so a retry
-  gives the same rows.
+  gives the same rows. A batch counts for readers once it is listed in
+  ``committed``, written last, so its tables appear together.
 
 ``run_until_caught_up`` drives a query with ``availableNow`` and returns when
 all input that exists has been processed, which is how these jobs run from a
@@ -98,11 +99,6 @@ def _commit_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _earlier(spark: SparkSession, path: str, table: str, below: int) -> DataFrame | None:
-    df = _try_read(spark, path, table)
-    return None if df is None else df.where(F.col("batch") < below).drop("batch")
-
-
 # --- counts ------------------------------------------------------------------------------
 
 
@@ -142,14 +138,29 @@ def topic_counts_stream(spark: SparkSession, root: str, out: str | None = None)
 
 
 def _with_batches(spark: SparkSession, ws: Workspace, out: str, below: int, names: list[str]) -> Workspace:
-    """The input workspace plus the rows committed by batches with smaller ids."""
+    """The input workspace plus the rows of complete batches with smaller ids."""
+    complete = _try_read(spark, f"{out}/committed")
+    if complete is None:
+        return ws
+    complete = complete.where(F.col("batch") < below).select(F.col("batch").cast("long"))
     tables = {}
     for name in names:
-        extra = _earlier(spark, f"{out}/{name}", name, below)
-        tables[name] = ws[name] if extra is None else ws[name].unionByName(extra)
+        extra = _try_read(spark, f"{out}/{name}", name)
+        if extra is not None:
+            tables[name] = ws[name].unionByName(extra.join(complete, "batch", "left_semi").drop("batch"))
     return ws.replace(**tables)
 
 
+def _complete_batch(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Let readers see the batch: all of its tables are written."""
+    _commit_batch(spark.range(1).select(F.current_timestamp().alias("committed_at")), f"{out}/committed", batch_id)
+
+
+def appended_workspace(spark: SparkSession, root: str, out: str) -> Workspace:
+    """The workspace in ``root`` with everything that a build or import stream has appended under ``out``."""
+    return _with_batches(spark, load_workspace(spark, root), out, 1 << 62, ["tasks", "files", "topics", "task_topics"])
+
+
 def _stamped(new_tasks: DataFrame) -> DataFrame:
     """New task rows with ``updated_at`` set to the time their batch is committed (UTC)."""
     now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
@@ -176,6 +187,7 @@ def build_tasks_stream(
         _commit_batch(after["files"].where(F.col("id") > file_top), f"{out}/files", batch_id)
         new_tasks = _stamped(after["tasks"].where(F.col("id") > task_top))
         _commit_batch(new_tasks, f"{out}/tasks", batch_id)
+        _complete_batch(spark, out, batch_id)
 
     run_until_caught_up(stream_table(spark, root, "source_files", files_per_batch), commit, f"{out}/checkpoint")
     return _with_batches(spark, base, out, 1 << 62, ["tasks"])["tasks"]
@@ -207,6 +219,7 @@ def import_todotxt_stream(
             _commit_batch(after[name].where(F.col("id") > tops[name]), f"{out}/{name}", batch_id)
         _commit_batch(after["task_topics"].where(F.col("task_id") > tops["tasks"]), f"{out}/task_topics", batch_id)
         _commit_batch(_stamped(after["tasks"].where(F.col("id") > tops["tasks"])), f"{out}/tasks", batch_id)
+        _complete_batch(spark, out, batch_id)
 
     run_until_caught_up(lines, commit, f"{out}/checkpoint")
     return _with_batches(spark, base, out, 1 << 62, ["tasks"])["tasks"]
@@ -242,17 +255,22 @@ def change_requests_stream(
     (a batch of tag requests rewrites the topic tables, not the tasks). A
     manifest partition, written last, records for each rewritten table the
     folder of its new version; the current workspace takes every table from
-    its latest recorded folder and the rest from ``root``.
+    its latest recorded folder and the rest from ``root``. A request counts once:
+    copies that arrive in later batches are known by their ``seq`` and skipped.
     """
     out = out or fresh_dir(spark, "changes-stream")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        applied = _try_read(spark, f"{out}/applied")
+        if applied is not None:
+            batch = batch.join(applied.where(F.col("batch") < batch_id).select("seq"), "seq", "left_anti").select(*batch.columns)
         final, rejected = replay(changed_workspace(spark, root, out, batch_id), batch, run)
         folder = f"{out}/versions/{batch_id}"
         changed = touched_tables(ops_present(batch))
         for name in changed:
             final[name].write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
         _commit_batch(rejected, f"{out}/rejected", batch_id)
+        _commit_batch(batch.select("seq").distinct(), f"{out}/applied", batch_id)
         entries = spark.createDataFrame([(name, folder) for name in changed], "table_name string, folder string")
         _commit_batch(entries, f"{out}/manifest", batch_id)
 

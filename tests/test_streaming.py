@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from taskmill.operators import loading as ld
@@ -116,3 +117,37 @@ def test_change_stream_over_several_batches(spark, data_dir):
     assert {b for b, _ in manifest} == {0, 1, 2}
     ids = [r.id for r in final["tasks"].collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_change_stream_applies_late_copies_once(spark, data_dir):
+    create = F.col("op") == "create"
+    even = create & (F.col("seq") % 2 == 0)
+    root = _staged_root(spark, f"{data_dir}/sf0.001", "change_requests", [even, create & ~even, even])
+    out = _scratch()
+    rejected = jobs.change_requests_stream(spark, root, out, files_per_batch=1).count()
+    before = load_workspace(spark, root)
+    asked = before["change_requests"].select("seq").distinct().count()
+    added = jobs.changed_workspace(spark, root, out)["tasks"].count() - before["tasks"].count()
+    assert added == asked - rejected > 0
+
+
+def test_build_stream_shows_tasks_and_files_together(spark, data_dir, monkeypatch):
+    root, out = f"{data_dir}/sf0.001", _scratch()
+    write = jobs._commit_batch
+
+    def stop_before_tasks(df, path, batch_id):
+        if path.endswith("/tasks"):
+            raise RuntimeError("stopped between two tables")
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(jobs, "_commit_batch", stop_before_tasks)
+    with pytest.raises(Exception, match="stopped between two tables"):
+        jobs.build_tasks_stream(spark, root, out)
+    before = load_workspace(spark, root)
+    assert jobs.appended_workspace(spark, root, out)["files"].count() == before["files"].count()
+
+    monkeypatch.setattr(jobs, "_commit_batch", write)
+    jobs.build_tasks_stream(spark, root, out)
+    after = jobs.appended_workspace(spark, root, out)
+    assert after["files"].count() > before["files"].count()
+    assert after["tasks"].count() > before["tasks"].count()
