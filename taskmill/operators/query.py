@@ -134,17 +134,16 @@ def sort_tasks(tasks: DataFrame, order: Sequence[Column] | None = None) -> DataF
     """List rows with their position in ``order`` (default: newest first).
 
     ``order`` may use any tasks column, including ones not shown; ``title`` means
-    the stored title. The list projection is applied after the sort.
+    the shown title, and ``id`` breaks ties.
     """
-    staged = tasks.withColumn("_display_title", display_title())
-    if not order:
+    shown = ["id", "title", "status", "priority", "due_date", "created_at"]
+    staged = tasks.withColumn("title", display_title())
+    if order:
+        order = [*order, F.col("id").asc()]
+    else:
         # Only the shown columns reach the checkpointed sort.
-        staged = staged.select("id", "_display_title", "status", "priority", "due_date", "created_at")
-    order = list(order) if order else default_order()
-    ranked = with_position(staged, order)
-    return ranked.select(
-        "id", F.col("_display_title").alias("title"), "status", "priority", "due_date", "created_at", "pos"
-    )
+        staged, order = staged.select(*shown), default_order()
+    return with_position(staged, order).select(*shown, "pos")
 
 
 def query_tasks(

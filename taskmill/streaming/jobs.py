@@ -5,7 +5,7 @@ with the same batch operators as the one-shot jobs, and commits results so
 that a restart from the checkpoint neither loses nor repeats input:
 
 * counts are streaming aggregates whose state lives in the checkpoint; each
-  batch rewrites the whole (small) result table, which is idempotent;
+  batch writes the whole (small) result as its own partition, and the latest counts;
 * appends (mined tasks, imported lines, applied changes) write each batch's
   rows as partition ``batch=<id>`` with dynamic partition overwrite. A batch
   retried after a stop replaces its own partition, and new ids are computed
@@ -99,6 +99,13 @@ def _commit_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _latest_result(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The rows that the latest batch wrote."""
+    results = spark.read.schema(f"{columns}, batch long").parquet(path)
+    latest = results.agg(F.max("batch")).first()[0]
+    return results.where(F.col("batch") == F.lit(latest)).drop("batch")
+
+
 # --- counts ------------------------------------------------------------------------------
 
 
@@ -108,10 +115,10 @@ def status_counts_stream(spark: SparkSession, root: str, out: str | None = None)
     counts = st.status_counts(stream_table(spark, root, "tasks"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/result")
+        _commit_batch(batch, f"{out}/result", batch_id)
 
     run_until_caught_up(counts, commit, f"{out}/checkpoint", mode="complete")
-    return spark.read.parquet(f"{out}/result")
+    return _latest_result(spark, f"{out}/result", "status string, count long")
 
 
 def topic_counts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -121,17 +128,16 @@ def topic_counts_stream(spark: SparkSession, root: str, out: str | None = None)
     per_id = stream_table(spark, root, "task_topics").groupBy("topic_id").agg(F.count(F.lit(1)).alias("n"))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        (
+        counts = (
             topics.select("id", "topic")
             .join(batch, topics["id"] == batch["topic_id"], "left")
             .groupBy("topic")
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count"))
-            .write.mode("overwrite")
-            .parquet(f"{out}/result")
         )
+        _commit_batch(counts, f"{out}/result", batch_id)
 
     run_until_caught_up(per_id, commit, f"{out}/checkpoint", mode="complete")
-    return spark.read.parquet(f"{out}/result")
+    return _latest_result(spark, f"{out}/result", "topic string, count long")
 
 
 # --- appends -----------------------------------------------------------------------------

@@ -5,10 +5,11 @@ from __future__ import annotations
 import glob
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from taskmill.operators import changes as ch
-from taskmill.operators import keys
+from taskmill.operators import keys, query
 from taskmill.plans import exports, loading, reports
 from taskmill.session import DEFAULT_RUN
 from taskmill.sources.tables import load_workspace
@@ -31,6 +32,30 @@ def test_export_file_holds_lines_in_export_order(spark, data_dir):
     assert positions == list(range(1, len(positions) + 1))
 
 
+def test_export_takes_owner_and_selection_and_keeps_what_exists(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    ws = load_workspace(spark, root)
+    ids = [r.id for r in ws["users"].where("user = 'buildbot'").collect()]
+    mine = ws["tasks"].where(F.col("user_id").isin(ids))
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/export"
+    done = exports.export_todotxt(spark, root, target, owner="buildbot", selection="done")
+    assert {r.id for r in done.collect()} == {r.id for r in mine.where("status = 'DONE'").collect()}
+    assert exports.export_todotxt(spark, root, owner="buildbot", selection="all").count() == mine.count()
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        exports.export_todotxt(spark, root, target)
+
+
+def test_title_order_uses_the_shown_title_and_breaks_ties_by_id(spark):
+    # Made-up tasks: 3 has no title and shows its content.
+    tasks = spark.createDataFrame(
+        [(2, "b", "x"), (1, "b", "y"), (3, None, "a"), (4, "c", "z")], "id long, title string, content string"
+    )
+    for name, kind in (("status", "string"), ("priority", "int"), ("due_date", "string"), ("created_at", "string")):
+        tasks = tasks.withColumn(name, F.lit(None).cast(kind))
+    rows = query.sort_tasks(tasks, [F.col("title").asc()]).orderBy("pos").collect()
+    assert [(r.id, r.title) for r in rows] == [(3, "a"), (1, "b"), (2, "b"), (4, "c")]
+
+
 def test_export_per_owner_numbers_each_owner_from_one(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/owners"
