@@ -128,6 +128,17 @@ def test_suggestions_learn_word_topic_signal(spark):
     assert hits == held and hits > baseline
 
 
+def test_a_topic_with_few_tasks_is_suggested_for_its_word(spark):
+    # Made-up tasks: three large topics and one with three tagged tasks, each told by one word.
+    cue = {1: "deploy", 2: "invoice", 3: "kernel", 4: "zebra"}
+    links = [(i, 4 if i <= 3 else 1 + i % 3) for i in range(1, 301)]
+    texts = [(i, f"{cue[t]} {['alpha', 'bravo', 'charlie'][i // 3 % 3]}") for i, t in links] + [(301, "Zebra alpha")]
+    tasks = spark.createDataFrame([(i, *[None] * 5, text, None, "TODO", *[None] * 4) for i, text in texts], schema.TASKS)
+    topics = spark.createDataFrame([(t, word, None) for t, word in cue.items()], schema.TOPICS)
+    found = sg.suggest_task_topics(tasks, spark.createDataFrame(links, schema.TASK_TOPICS), topics).collect()
+    assert [r.topic_id for r in sorted(found, key=lambda r: r["rank"])][0] == 4 and len(found) == 3
+
+
 def test_suggestions_never_fall_below_the_prior_on_the_tables(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     tasks = spark.read.parquet(f"{root}/tasks.parquet")
