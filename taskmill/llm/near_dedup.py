@@ -1,13 +1,14 @@
 """Near-duplicate detection with b-bit MinHash, confirmed on full shingle sets.
 
-1. Each text becomes its set of distinct 5-word shingles. Of 196 keyed
-   permutations the smallest values are taken; 28 bands of 7 minima give band
+1. Each text becomes its set of distinct 5-word shingles. Of up to 256 keyed
+   permutations the smallest values are taken; bands of several minima give band
    keys, and the low 2 bits of every minimum are packed into a short signature.
-   Texts with the same set are one class from here on, named by the smallest doc_id.
+   The threshold decides the shape of the bands (``band_shape``). Texts with the same set are one class from here on, named by the smallest doc_id.
 2. Classes that share a band key are joined to the first class of that band, not
    to each other, so a band with n classes gives n-1 rows. The connected groups
-   hold every pair of similar texts: at a similarity of 0.85 a pair shares no band
-   once in 50,000 cases, above that more rarely still.
+   hold every pair of similar texts: a pair exactly at the threshold shares no band
+   at most once in 50,000 cases (0.8: 36 bands of 6 minima, once in 57,000; 0.85:
+   28 bands of 7, once in 50,000), above the threshold more rarely still.
 3. Inside a group, matching bits estimate the similarity of a pair, corrected for
    bits that agree by chance. Pairs with a fair chance of being similar are compared
    on their full sets, until everything linked is known to be connected.
@@ -33,19 +34,31 @@ from pyspark.sql import functions as F
 from taskmill.operators.components import connected_components
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 28, 7
-MINIMA = BANDS * BAND_ROWS
 SIGNATURE_WORDS = 4  # 64-bit words for each of the two bit planes
+# The share of pairs at the threshold that may have no band in common.
+MISSED = 1 / 50_000
 BLOCK_SHINGLES = 1 << 17
 CHUNK_BYTES = 1 << 20
 # Standard errors below the threshold at which an estimate rules a pair out.
 MARGIN = 5.5
 
 
+def band_shape(threshold: int) -> tuple[int, int]:
+    """Bands and minima a band: the longest bands that miss at most ``MISSED`` of the pairs at the threshold."""
+    most = 64 * SIGNATURE_WORDS
+    for rows in range(most, 0, -1):
+        for bands in range(1, most // rows + 1):
+            if (1 - (threshold / 100) ** rows) ** bands <= MISSED:
+                return bands, rows
+    raise ValueError(f"a threshold of {threshold} hundredths is too low to find similar texts by bands")
+
+
 class Shingler:
     """Shingle sets and MinHash signatures of texts, with keys drawn from a fixed seed."""
 
-    def __init__(self) -> None:
+    def __init__(self, threshold: int) -> None:
+        self.bands, self.band_rows = band_shape(threshold)
+        self.n_minima = self.bands * self.band_rows
         random = np.random.default_rng(7)
         odd = lambda n, kind: random.integers(0, np.iinfo(kind).max, n, dtype=kind) | kind(1)
         self.letters = odd(256, np.uint64)
@@ -55,7 +68,7 @@ class Shingler:
         self.base = odd(1, np.uint64)[0]
         self.inverse = np.uint64(pow(int(self.base), -1, 1 << 64))
         self.powers = self.inverses = np.ones(1, dtype=np.uint64)
-        self.factors, self.offsets = odd(MINIMA, np.uint32), odd(MINIMA, np.uint32)
+        self.factors, self.offsets = odd(self.n_minima, np.uint32), odd(self.n_minima, np.uint32)
 
     def _grow(self, n: int) -> None:
         if n > len(self.powers):
@@ -100,35 +113,35 @@ class Shingler:
         return np.unique(self.mix(total))
 
     def minima(self, shingles: np.ndarray) -> np.ndarray:
-        x, low = (shingles >> np.uint64(32)).astype(np.uint32), np.full(MINIMA, np.iinfo(np.uint32).max, np.uint32)
+        x, low = (shingles >> np.uint64(32)).astype(np.uint32), np.full(self.n_minima, np.iinfo(np.uint32).max, np.uint32)
         for i in range(0, len(x), 2048):
             part = self.factors[:, None] * x[None, i : i + 2048] + self.offsets[:, None]
             low = np.minimum(low, part.min(axis=1))
         return low
 
     def signatures(self, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Band keys (rows x BANDS) and the two planes of low bits (rows x 8 64-bit words)."""
+        """Band keys (rows x bands) and the two planes of low bits (rows x 8 64-bit words)."""
         wide = self.mix(minima.astype(np.uint64) * self.base + np.uint64(1))
-        keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(wide), 1))
-        for i in range(BAND_ROWS):
-            keys = keys * self.base + wide.reshape(-1, BANDS, BAND_ROWS)[:, :, i]
+        keys = np.tile(np.arange(self.bands, dtype=np.uint64), (len(wide), 1))
+        for i in range(self.band_rows):
+            keys = keys * self.base + wide.reshape(-1, self.bands, self.band_rows)[:, :, i]
         bits = np.zeros((len(wide), 2, 64 * SIGNATURE_WORDS), dtype=np.uint8)
-        bits[:, 0, :MINIMA], bits[:, 1, :MINIMA] = wide & np.uint64(1), (wide >> np.uint64(1)) & np.uint64(1)
+        bits[:, 0, : self.n_minima], bits[:, 1, : self.n_minima] = wide & np.uint64(1), (wide >> np.uint64(1)) & np.uint64(1)
         return self.mix(keys).view(np.int64), np.packbits(bits, axis=2).reshape(len(wide), -1)
 
 
-def similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
+def similarity(one: np.ndarray, many: np.ndarray, n_minima: int) -> np.ndarray:
     """Estimated similarity of one signature to many; a quarter of unequal minima agree by chance."""
     differ = (one ^ many)
     differ = np.bitwise_count(differ[:, :SIGNATURE_WORDS] | differ[:, SIGNATURE_WORDS:]).sum(axis=1)
-    return ((1 - differ / MINIMA) - 0.25) / 0.75
+    return ((1 - differ / n_minima) - 0.25) / 0.75
 
 
-def shingle_signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_key, bands, bits`` of every document."""
+def shingle_signatures(docs: DataFrame, threshold: int) -> DataFrame:
+    """``doc_id, n_shingles, set_key, bands, bits`` of every document, for links of at least ``threshold``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+        shingler = Shingler(threshold)
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
@@ -139,7 +152,7 @@ def shingle_signatures(docs: DataFrame) -> DataFrame:
                     keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                     minima.append(shingler.minima(found))
                 bands, bits = shingler.signatures(np.array(minima))
-                lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())
+                lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, shingler.bands, dtype=np.int32), bands.ravel())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists,
                      pa.array([b.tobytes() for b in bits], pa.binary())],
@@ -153,7 +166,7 @@ def _links(threshold: int):
     """Compare the texts of one group; every text linked to others gets a row with the first of them."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        shingler = Shingler()
+        shingler = Shingler(threshold)
         nodes = group["node"].to_numpy(np.int64)
         sets = [shingler.shingles(t) for t in group["text"]]
         sizes = np.array([len(s) for s in sets])
@@ -162,14 +175,14 @@ def _links(threshold: int):
         bits = np.array([np.frombuffer(b, np.uint64) for b in group["bits"]])
         limit = threshold / 100
         agree = limit + (1 - limit) / 4
-        cut = limit - MARGIN * (agree * (1 - agree) / MINIMA) ** 0.5 / 0.75
+        cut = limit - MARGIN * (agree * (1 - agree) / shingler.n_minima) ** 0.5 / 0.75
         inside = np.zeros(max(p.max() for p in places) + 1, dtype=np.int64)
         waiting, out = np.arange(len(nodes)), []
         while len(waiting):
             reached, todo, waiting = [waiting[0]], [waiting[0]], waiting[1:]
             while todo and len(waiting):
                 one = todo.pop()
-                likely = similarity(bits[one], bits[waiting]) >= cut
+                likely = similarity(bits[one], bits[waiting], shingler.n_minima) >= cut
                 likely &= np.minimum(sizes[waiting], sizes[one]) * 100 >= threshold * np.maximum(sizes[waiting], sizes[one])
                 if not likely.any():
                     continue
@@ -195,7 +208,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
 
     ``threshold`` is the least similarity of a link, in hundredths.
     """
-    rows = shingle_signatures(docs).checkpoint()
+    rows = shingle_signatures(docs, threshold).checkpoint()
     some = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = some.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "bits")).alias("c")).select(
         "set_key", F.col("c.doc_id").alias("node"), "c.n_shingles", "c.bands", "c.bits").checkpoint()

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from taskmill.llm import chat, decontaminate, exact_dedup, near_dedup, pseudonyms
@@ -158,6 +159,17 @@ def test_near_copies(docs, empty, threshold):
     assert near_dedup.near_duplicates(empty, threshold).count() == 0
 
 
+@pytest.mark.parametrize("threshold", [80, 85])
+def test_pairs_at_the_threshold_share_a_band(threshold):
+    """Of 20,000 pairs exactly at the threshold, fewer than one is expected to be missed."""
+    shingler, draw, minima = near_dedup.Shingler(threshold), np.random.default_rng(5), []
+    for _ in range(20_000):
+        shingles = draw.integers(0, 1 << 64, 40, dtype=np.uint64)
+        minima += [shingler.minima(shingles), shingler.minima(shingles[: 40 * threshold // 100])]
+    keys, _ = shingler.signatures(np.array(minima))
+    assert (~(keys[::2] == keys[1::2]).any(axis=1)).sum() <= 4
+
+
 def test_near_copies_in_one_large_group(spark, monkeypatch):
     """A chain of changed texts, compared in many small blocks, gives the same components."""
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2000)
