@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskmill.llm import (
-    chat, decontaminate, exact_dedup, near_dedup, packing, pseudonyms, quality, secret_scan, token_store, toxicity,
+    chat, decontaminate, exact_dedup, near_dedup, packing, page_text, prefix_trie, pseudonyms, quality, resampling, secret_scan,
+    token_store, toxicity,
 )
 from taskmill.llm.labels import held_out
 from taskmill.session import fresh_dir
@@ -105,3 +106,23 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The sequence and place of every piece when all documents are packed into sequences of 2048 tokens."""
     return packing.pack(_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER), BYTE_END, capacity=2048)
+
+
+def conversation_trie(conversations: DataFrame) -> DataFrame:
+    """Every shared beginning of ``conversations`` (``conv_id``, ``turns``), with the totals of its subtree."""
+    paths = prefix_trie.prefix_paths(conversations)
+    nodes = prefix_trie.trie_nodes(paths).join(prefix_trie.end_digests(paths), "node", "left")
+    return nodes.select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+                        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
+def resampling_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the 5% drawn by that resemblance."""
+    ranked = resampling.importance_ranks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=5, seed=42)
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
