@@ -154,7 +154,7 @@ def rename_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
 UPDATE_FIELDS = ["content", "title", "priority", "status", "due_date"]
 
 
-def _select_tasks(accepted: DataFrame, tasks: DataFrame) -> DataFrame:
+def select_tasks(accepted: DataFrame, tasks: DataFrame) -> DataFrame:
     """Resolve requests to ``_tid``: their ``task_id``, or else every task whose title equals ``title_match``.
 
     The title join is an equi-join on the title; adaptive execution broadcasts
@@ -181,7 +181,7 @@ def update_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
          & F.col("status").isNull() & F.col("due_date").isNull(), "no field"),
     ]
     accepted, rejected = _split(_reject(req, rules))
-    matches = _select_tasks(accepted, ws["tasks"]).select(
+    matches = select_tasks(accepted, ws["tasks"]).select(
         "_tid", "seq", *UPDATE_FIELDS, *[F.col(f).isNotNull().alias(f"_s_{f}") for f in UPDATE_FIELDS]
     )
     patch = _latest_per_task(matches, UPDATE_FIELDS)
@@ -239,7 +239,7 @@ def delete_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
         _reject(req, [(F.col("task_id").isNull() & F.col("title_match").isNull(), "no selector")])
     )
     tasks = ws["tasks"]
-    chosen = _select_tasks(accepted, tasks).select(F.col("_tid").alias("_del")).distinct()
+    chosen = select_tasks(accepted, tasks).select(F.col("_tid").alias("_del")).distinct()
     chosen = chosen.join(tasks.select(F.col("id").alias("_del")), "_del", "left_semi")
     keep_tasks = tasks.join(chosen, tasks["id"] == chosen["_del"], "left_anti")
     keep_links = ws["task_topics"].join(chosen, F.col("task_id") == F.col("_del"), "left_anti")
@@ -506,7 +506,7 @@ def patch_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
          & F.col("status").isNull() & F.col("due_date").isNull(), "no field"),
     ]))
     rejected_parts.append(upd_bad)
-    upd_m = _select_tasks(upd_ok, tasks)
+    upd_m = select_tasks(upd_ok, tasks)
     upd_shaped = upd_m.select(
         "_tid", "seq", *[c for f in UPDATE_FIELDS for c in (F.col(f), F.col(f).isNotNull().alias(f"_s_{f}"))],
     )

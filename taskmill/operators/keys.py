@@ -29,23 +29,29 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "pos", base: int = 0) -> DataFrame:
-    """Add ``name`` = ``base`` + the 1-based rank of each row in ``order``.
+def sorted_parts(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order``, with each row's part (``_part``) and place (``_mono``).
 
-    ``order`` must be total (end with a unique key); ties would get arbitrary but
-    distinct ranks. The staged rows are checkpointed so that the counts and the
-    indexes come from the same materialised partitioning, even if an executor is
-    lost and a task is retried.
+    The rows are checkpointed, so that everything computed from them sees the same parts even
+    if an executor is lost and a task is retried.
     """
-    order = [F.col(c) if isinstance(c, str) else c for c in order]
     checkpoint_root(df.sparkSession)
-    staged = (
+    return (
         df.repartitionByRange(_partitions(df), *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+
+
+def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str = "pos", base: int = 0) -> DataFrame:
+    """Add ``name`` = ``base`` + the 1-based rank of each row in ``order``.
+
+    ``order`` must be total (end with a unique key); ties would get arbitrary but
+    distinct ranks. The counts and the indexes come from the same parts.
+    """
+    staged = sorted_parts(df, order)
     counts = {r["_part"]: r["count"] for r in staged.groupBy("_part").count().collect()}
     offsets, running = [], 0
     for part in range(max(counts, default=-1) + 1):
@@ -68,16 +74,7 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column | str],
     """
     from pyspark.sql import Window
 
-    order = [F.col(c) if isinstance(c, str) else c for c in order]
-    checkpoint_root(df.sparkSession)
-    key = [F.col(group)] + order
-    staged = (
-        df.repartitionByRange(_partitions(df), *key)
-        .sortWithinPartitions(*key)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    staged = sorted_parts(df, [group, *order])
     pieces = staged.groupBy("_part", group).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))

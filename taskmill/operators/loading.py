@@ -9,7 +9,7 @@ duplicates them, as users of a rescan expect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taskmill.functions.dates import ntz_literal
@@ -21,8 +21,10 @@ from taskmill.session import RunSettings
 from taskmill.sources.corpus import filter_source_files
 from taskmill.sources.tables import Workspace
 
-# Order of the extractors when new ids are given out.
-KIND_ORDER = {"todo": 0, "comment": 1, "marker": 2, "brace": 3}
+def build_order() -> list[Column]:
+    """The order in which new tasks get their ids: extractor, path, lines."""
+    kinds = F.array(*map(F.lit, ("todo", "comment", "marker", "brace")))
+    return [F.array_position(kinds, F.col("kind")), F.col("path"), F.col("line_start"), F.col("line_end").asc_nulls_first()]
 
 
 def _null(dtype: str):
@@ -63,11 +65,23 @@ def scanned_paths(source_files: DataFrame, corpus: DataFrame | None = None) -> D
     return todo.unionByName(corpus.select("path")).distinct()
 
 
-def _kind_rank():
-    rank = F.lit(None).cast("int")
-    for kind, order in KIND_ORDER.items():
-        rank = F.when(F.col("kind") == kind, F.lit(order)).otherwise(rank)
-    return rank
+def new_tasks(numbered: DataFrame, run: RunSettings, owner_id: int | None = None) -> DataFrame:
+    """Task rows of mined tasks that have their ``id`` and ``file_id``."""
+    return numbered.select(
+        "id",
+        F.lit(owner_id).cast("long").alias("user_id"),
+        "file_id",
+        "line_start",
+        "line_end",
+        _null("int").alias("priority"),
+        "content",
+        "title",
+        F.lit("TODO").alias("status"),
+        F.lit(run.as_of_text).alias("created_at"),
+        _null("string").alias("due_date"),
+        _null("string").alias("completed_at"),
+        ntz_literal(run.as_of).alias("updated_at"),
+    )
 
 
 def build_tasks(
@@ -82,28 +96,10 @@ def build_tasks(
     follow (extractor, path, line_start, line_end) above every task id in use.
     """
     files = register_files(ws["files"], scanned_paths(source_files, corpus), run.as_of)
-    found = mined_tasks(source_files, corpus).withColumn("_kind_rank", _kind_rank())
+    found = mined_tasks(source_files, corpus)
     ids = smallest_id_by_name(files, "path", "file_id")
-    with_files = found.join(ids, "path", "left")
-    numbered = append_with_ids(
-        with_files, ["_kind_rank", "path", F.col("line_start"), F.col("line_end").asc_nulls_first()], max_task_id(ws)
-    )
-    new_tasks = numbered.select(
-        "id",
-        F.lit(owner_id).cast("long").alias("user_id"),
-        "file_id",
-        "line_start",
-        "line_end",
-        _null("int").alias("priority"),
-        "content",
-        "title",
-        F.lit("TODO").alias("status"),
-        F.lit(run.as_of_text).alias("created_at"),
-        _null("string").alias("due_date"),
-        _null("string").alias("completed_at"),
-        ntz_literal(run.as_of).alias("updated_at"),
-    )
-    return ws.replace(tasks=ws["tasks"].unionByName(new_tasks), files=files)
+    numbered = append_with_ids(found.join(ids, "path", "left"), build_order(), max_task_id(ws))
+    return ws.replace(tasks=ws["tasks"].unionByName(new_tasks(numbered, run, owner_id)), files=files)
 
 
 def caller_id(users: DataFrame, actor: str) -> int | None:
@@ -125,7 +121,7 @@ def import_todotxt(ws: Workspace, todo_lines: DataFrame, run: RunSettings) -> Wo
     files = register_files(ws["files"], parsed.select("path"), run.as_of)
     ids = smallest_id_by_name(files, "path", "file_id")
     numbered = append_with_ids(parsed.join(ids, "path", "left"), ["path", "line_no"], max_task_id(ws))
-    new_tasks = numbered.select(
+    imported = numbered.select(
         "id",
         F.lit(owner).cast("long").alias("user_id"),
         "file_id",
@@ -143,7 +139,7 @@ def import_todotxt(ws: Workspace, todo_lines: DataFrame, run: RunSettings) -> Wo
     links, topics = tt.link_imported_topics(numbered.select("path", "line_no", "topics"), ws["topics"], run.as_of)
     new_links = links.join(numbered.select("path", "line_no", F.col("id").alias("task_id")), ["path", "line_no"])
     return ws.replace(
-        tasks=ws["tasks"].unionByName(new_tasks.select(*TASK_COLUMNS)),
+        tasks=ws["tasks"].unionByName(imported.select(*TASK_COLUMNS)),
         files=files,
         topics=topics,
         task_topics=ws["task_topics"].unionByName(new_links.select("task_id", "topic_id")),

@@ -9,6 +9,8 @@ first and multiplying rows.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -230,3 +232,31 @@ def file_task_counts(tasks: DataFrame, files: DataFrame) -> DataFrame:
         [F.col("tasks").desc(), F.col("path").asc_nulls_first(), F.col("file_id")],
         "pos",
     )
+
+
+def project_report(projects: DataFrame, project_tasks: DataFrame, tasks: DataFrame, today_text: str) -> DataFrame:
+    """Per project id: its existing tasks, the open, done and overdue ones, their owners, and ids of missing tasks."""
+    known = tasks.select(F.col("id").alias("task_id"), "status", "due_date", "user_id", F.lit(True).alias("_known"))
+    exists = F.col("_known").isNotNull()
+    per = project_tasks.select("project_id", "task_id").distinct().join(known, "task_id", "left").groupBy("project_id").agg(
+        F.count_if(exists).alias("tasks"), F.count_if(is_incomplete()).alias("open"), F.count_if(is_done()).alias("done"),
+        F.count_if(overdue_condition(today_text)).alias("overdue"),
+        F.count_distinct(F.when(is_incomplete(), F.col("user_id"))).alias("owners"), F.count_if(~exists).alias("missing_tasks"))
+    named = projects.select(F.col("id").alias("project_id"), "project").join(per, "project_id", "full")
+    return named.select("project_id", "project", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in per.columns[1:]])
+
+
+def subscription_digest(
+    user_topics: DataFrame, users: DataFrame, topics: DataFrame, task_topics: DataFrame, tasks: DataFrame, as_of: _dt.datetime, days: int = 7
+) -> DataFrame:
+    """Per subscription: the topic's open, overdue and (in the last ``days``) changed tasks.
+
+    Tasks are counted once per topic, before they meet its subscribers.
+    """
+    changed = (F.col("updated_at") > ntz_literal(as_of - _dt.timedelta(days=days))) & (F.col("updated_at") <= ntz_literal(as_of))
+    flags = {"open": is_incomplete(), "overdue": overdue_condition(as_of.strftime("%Y-%m-%d")), "changed": changed}
+    flagged = tasks.select(F.col("id").alias("task_id"), *[F.coalesce(v, F.lit(False)).alias(c) for c, v in flags.items()])
+    per = task_topics.distinct().join(flagged, "task_id").groupBy("topic_id").agg(*[F.count_if(c).alias(c) for c in flags])
+    named = topics.select(F.col("id").alias("topic_id"), "topic").join(per, "topic_id", "left")
+    return user_topics.select("user_id", "topic_id").join(users.select(F.col("id").alias("user_id"), "user"), "user_id").join(
+        named, "topic_id").select("user_id", "user", "topic_id", "topic", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in flags])

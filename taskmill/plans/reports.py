@@ -232,7 +232,7 @@ FROM tasks GROUP BY priority ORDER BY priority NULLS FIRST
 
 # A task date names a day when it has the shape YYYY-MM-DD or YYYY-MM-DD HH:MM:SS and
 # the calendar accepts it.
-_DAY_SQL = """CASE
+DAY_SQL = """CASE
   WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE)
   WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
     THEN CAST(try_strptime({c}, '%Y-%m-%d %H:%M:%S') AS DATE)
@@ -245,7 +245,7 @@ def created_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 CREATED_COUNTS_SQL = f"""
-SELECT {_DAY_SQL.format(c='created_at')} AS date, count(*)::BIGINT AS count
+SELECT {DAY_SQL.format(c='created_at')} AS date, count(*)::BIGINT AS count
 FROM tasks WHERE created_at IS NOT NULL GROUP BY 1 ORDER BY 1 DESC NULLS LAST LIMIT 10
 """
 
@@ -256,7 +256,7 @@ def completed_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 COMPLETED_COUNTS_SQL = f"""
-SELECT {_DAY_SQL.format(c='completed_at')} AS date, count(*)::BIGINT AS count
+SELECT {DAY_SQL.format(c='completed_at')} AS date, count(*)::BIGINT AS count
 FROM tasks WHERE completed_at IS NOT NULL GROUP BY 1 ORDER BY 1 DESC NULLS LAST LIMIT 10
 """
 
@@ -417,7 +417,7 @@ def due_soon_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RU
 
 DUE_SOON_TASKS_SQL = f"""
 SELECT due_day, count(*)::BIGINT AS open_tasks, count(DISTINCT user_id)::BIGINT AS owners
-FROM (SELECT *, {_DAY_SQL.format(c='due_date')} AS due_day FROM tasks)
+FROM (SELECT *, {DAY_SQL.format(c='due_date')} AS due_day FROM tasks)
 WHERE status IS NOT NULL AND status <> 'DONE' AND due_day BETWEEN DATE '2026-06-15' AND DATE '2026-06-29'
 GROUP BY due_day ORDER BY due_day
 """

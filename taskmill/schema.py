@@ -107,6 +107,7 @@ WORKSPACE = {
 ALL_TABLES = {
     **WORKSPACE,
     "users_before": USERS,
+    "tasks_before": TASKS,
     "source_files": SOURCE_FILES,
     "todo_lines": TODO_LINES,
     "change_requests": CHANGE_REQUESTS,
