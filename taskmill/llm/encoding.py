@@ -42,13 +42,18 @@ def piece_pattern(tokenizer: str) -> str:
     raise ValueError("this kind of tokenizer is not supported: its pieces depend on each other")
 
 
-def make_encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids (unsigned 32-bit). Call it inside a task."""
+def make_encoder(tokenizer: str, plain_control: bool = False) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids (unsigned 32-bit). Call it inside a task.
+
+    A control string such as ``<|endoftext|>`` gets its own id, as in the tokenizer's
+    plain call; with ``plain_control`` it is encoded like any other text.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_str(tokenizer)
-    whole.encode_special_tokens = True  # control strings in a text are ordinary text
+    whole.encode_special_tokens = plain_control
+    control = [] if plain_control else [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
     model, split, normal = whole.model, whole.pre_tokenizer, whole.normalizer
     word = re.compile(f"( ?[{LETTERS}]+)([.,]?)").fullmatch
 
@@ -76,6 +81,8 @@ def make_encoder(tokenizer: str) -> Callable[[str], np.ndarray]:
     memo, pieces_of = Memo(), re.compile(piece_pattern(tokenizer)).findall
 
     def encode(text: str) -> np.ndarray:
+        if any(c in text for c in control):  # it ends the words beside it, so such a text is encoded in one go
+            return np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
         if len(memo) > MEMO_PIECES:
             memo.clear()
         return np.frombuffer(b"".join(map(memo.__getitem__, pieces_of(text))), dtype="<u4")

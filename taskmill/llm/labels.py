@@ -13,6 +13,12 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
+def class_counts(labels: DataFrame, label: str) -> dict[int, int]:
+    """How many documents that are not held out carry each label."""
+    known = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", F.col(label).cast("int").alias("label"))
+    return {r["label"]: r["count"] for r in known.distinct().where("label IN (0, 1)").groupBy("label").count().collect()}
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """``text, label`` of at most ``per_class`` labelled documents of each class, chosen by a hash of the id.
 

@@ -3,7 +3,7 @@
 1. Each text becomes its set of distinct 5-word shingles. Of up to 256 keyed
    permutations the smallest values are taken; bands of several minima give band
    keys, and the low 2 bits of every minimum are packed into a short signature.
-   The threshold decides the shape of the bands (``band_shape``). Texts with the same set are one class from here on, named by the smallest doc_id.
+   The threshold decides the shape of the bands (``band_shape``). Texts with the same set are one class from here on.
 2. Classes that share a band key are joined to the first class of that band, not
    to each other, so a band with n classes gives n-1 rows. The connected groups
    hold every pair of similar texts: a pair exactly at the threshold shares no band
@@ -13,11 +13,12 @@
    bits that agree by chance. Pairs with a fair chance of being similar are compared
    on their full sets, until everything linked is known to be connected.
    A group with many words is cut into blocks, and every pair of blocks is one task.
-4. The confirmed links are joined up to components; the smallest doc_id stays.
+4. The confirmed links are joined up to components, which are named by their smallest doc_id.
 
 Defined results: a text with fewer than five words is one shingle; NULL, empty and
 blank texts have none and are linked with nothing; rows with a NULL doc_id are not
-compared and stay; rows that repeat a doc_id are judged by their own texts.
+compared and stay; rows that repeat a doc_id are judged by their own texts, and are one
+document only if their texts are equal as well.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ SIGNATURE_WORDS = 4  # 64-bit words for each of the two bit planes
 MISSED = 1 / 50_000
 BLOCK_SHINGLES = 1 << 17
 CHUNK_BYTES = 1 << 20
+# Up to so many groups' texts (two longs each) are picked out before the shuffle by a broadcast.
+BROADCAST_ROWS = 500_000
 # Standard errors below the threshold at which an estimate rules a pair out.
 MARGIN = 5.5
 
@@ -138,7 +141,7 @@ def similarity(one: np.ndarray, many: np.ndarray, n_minima: int) -> np.ndarray:
 
 
 def shingle_signatures(docs: DataFrame, threshold: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key, bands, bits`` of every document, for links of at least ``threshold``."""
+    """``doc_id, text_key, n_shingles, set_key, bands, bits`` of every document, for links of at least ``threshold``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(threshold)
@@ -146,7 +149,7 @@ def shingle_signatures(docs: DataFrame, threshold: int) -> DataFrame:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
                 sizes, keys, minima = [], [], []
-                for text in part.column(1):
+                for text in part.column(2):
                     found = shingler.shingles(text.as_py())
                     sizes.append(len(found))
                     keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
@@ -154,12 +157,18 @@ def shingle_signatures(docs: DataFrame, threshold: int) -> DataFrame:
                 bands, bits = shingler.signatures(np.array(minima))
                 lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, shingler.bands, dtype=np.int32), bands.ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists,
+                    [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), lists,
                      pa.array([b.tobytes() for b in bits], pa.binary())],
-                    names=["doc_id", "n_shingles", "set_key", "bands", "bits"])
+                    names=["doc_id", "text_key", "n_shingles", "set_key", "bands", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key binary, bands array<long>, bits binary")
+    return _keyed(docs).mapInArrow(
+        sign, "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>, bits binary")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, text``: the hash tells the texts of a repeated doc_id apart."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
 def _links(threshold: int):
@@ -167,7 +176,7 @@ def _links(threshold: int):
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         shingler = Shingler(threshold)
-        nodes = group["node"].to_numpy(np.int64)
+        nodes = group["node"].to_numpy(object)
         sets = [shingler.shingles(t) for t in group["text"]]
         sizes = np.array([len(s) for s in sets])
         _, places = np.unique(np.concatenate(sets), return_inverse=True)
@@ -198,50 +207,59 @@ def _links(threshold: int):
             if len(reached) > 1:
                 found = nodes[reached]
                 out.append(pd.DataFrame({"a": found, "b": found.min()}))
-        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype=object)
 
     return compare
 
 
-def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
-
-    ``threshold`` is the least similarity of a link, in hundredths.
-    """
+def _components(docs: DataFrame, threshold: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, first``: for every row the (doc_id, text_key) that its component is named by."""
     rows = shingle_signatures(docs, threshold).checkpoint()
     some = rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = some.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "bits")).alias("c")).select(
-        "set_key", F.col("c.doc_id").alias("node"), "c.n_shingles", "c.bands", "c.bits").checkpoint()
+    classes = some.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "bands", "bits")).alias("c")).select(
+        F.col("set_key").alias("node"), "c.*").checkpoint()
 
     bands = classes.select("node", F.explode("bands").alias("band"))
     firsts = bands.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = bands.join(firsts, "band").select(F.col("node").alias("a"), F.col("first").alias("b"))
     groups = connected_components(stars)
 
-    sized = groups.join(classes.select("node", "n_shingles", "bits"), "node")
+    sized = groups.join(classes.drop("bands"), "node").checkpoint()
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = sized.join(blocks, "component").select(
-        "node", "component", "bits", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
+        "node", "doc_id", "text_key", "component", "bits", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    texts = _keyed(docs)
+    if sized.count() <= BROADCAST_ROWS:  # texts without a possible partner are then never shuffled
+        texts = texts.join(F.broadcast(sized.select("doc_id", "text_key")), ["doc_id", "text_key"], "left_semi")
     links = (
-        placed.join(texts, "node")
+        placed.join(texts, ["doc_id", "text_key"])
         .groupBy("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .applyInPandas(_links(threshold), "a long, b long")
+        .applyInPandas(_links(threshold), "a binary, b binary")
     )
     components = connected_components(links)
 
-    named = classes.select("set_key", "node").join(components, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component_id"))
-    linked = some.select("doc_id", "n_shingles", "set_key").join(named, "set_key").select("doc_id", "n_shingles", "component_id")
-    alone = rows.where("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    found = classes.select("node", F.struct("doc_id", "text_key").alias("id")).join(components, "node", "left").select(
+        F.col("node").alias("set_key"), "id", F.coalesce("component", "node").alias("component"))
+    names = found.groupBy("component").agg(F.min("id").alias("first"))
+    named = found.join(names, "component").select("set_key", "first")
+    linked = some.join(named, "set_key").select("doc_id", "text_key", "n_shingles", "first")
+    alone = rows.where("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "text_key", "n_shingles", F.struct("doc_id", "text_key").alias("first"))
+    return linked.unionByName(alone)
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
-    """``docs`` with one document of every group of near-duplicates; all columns as they were.
+def near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
-    Rows that repeat a doc_id are one document here: they go only if each of them goes.
+    ``threshold`` is the least similarity of a link, in hundredths. A document is kept if its component has its doc_id.
     """
-    gone = near_duplicates(docs, threshold).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
-    return docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
+    return _components(docs, threshold).select(
+        "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("first.doc_id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, threshold: int = 80) -> DataFrame:
+    """``docs`` with one document of every group of near-duplicates; all columns as they were."""
+    gone = _components(docs, threshold).where(
+        ~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | ~F.col("text_key").eqNullSafe(F.col("first.text_key"))).select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    return docs.join(gone, (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"].cast("string")) == gone["_key"]), "left_anti")

@@ -12,7 +12,12 @@ one regular-expression test.
 
 Defined results: a NULL text stays NULL with 0 replacements; an empty text stays
 empty; a value that fails validation (a wrong check digit, an octet above 255, the
-30th of February) stays as it is. Rows and other columns never change.
+30th of February) stays as it is. Rows and other columns never change, but a column with
+the name of the count is replaced.
+
+Covered are e-mail addresses, IPv4 addresses, card numbers, US social security numbers,
+phone numbers with a country code or as (555) 123-4567, and dates as 2024-02-29 (also before
+a time), 2/29/2024 and 29.2.2024. Equal dates and phone numbers stay equal across these forms.
 """
 
 from __future__ import annotations
@@ -22,13 +27,18 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-DATE = r"(?<![\w-])(?:18|19|20|21)\d\d-[01]\d-[0-3]\d(?![\w-])"
+# The possessive ++ keeps the JVM's stack flat on an address with thousands of dots.
+EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++"
+DATE = r"(?<![\w-])(?:18|19|20|21)\d\d-[01]\d-[0-3]\d(?!-|(?!T\d\d:)\w)"
+OTHER_DATE = r"(?<![\w./-])(?:[01]?\d/[0-3]?\d/|[0-3]?\d\.[01]?\d\.)(?:18|19|20|21)\d\d(?![\w/-])"
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
-PHONE = r"(?<!\w)\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}(?!\w)"
+PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}|\+\d{2,3}[ .-]\d(?:[ .-]\d\d){4}|\+\d{8,15}"
+         r"|\(\d{3}\) ?\d{3}-\d{4})(?!\w)")
+# Country calling codes: one digit, these two digits, else three digits.
+COUNTRY_CODE = r"^\+(?:1|7|20|27|3[0-469]|4[0-13-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
-CANDIDATE = "|".join((EMAIL, DATE, IPV4, PHONE, SOCIAL, CARD))
+CANDIDATE = "|".join((EMAIL, DATE, IPV4, OTHER_DATE, PHONE, SOCIAL, CARD))
 # Every candidate holds an @ or, apart from separators, at least four digits.
 HINT = r"@|\d[ .()-]{0,2}\d[ .()-]{0,2}\d[ .()-]{0,2}\d"
 
@@ -113,11 +123,12 @@ def _ipv4(value: Column, key: str) -> Column:
     return F.when(valid, F.concat_ws(".", *[o.cast("string") for o in octets]))
 
 
-def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(CYCLE_START).cast("date"))
+def _date(value: Column, key: str, pattern: str = "yyyy-MM-dd") -> Column:
+    day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit(CYCLE_START).cast("date"))
     pair = feistel(F.floor(day / CYCLE_LOW), day % CYCLE_LOW, CYCLE_HIGH, CYCLE_LOW, key, "date")
     moved = F.date_add(F.lit(CYCLE_START).cast("date"), (pair["l"] * CYCLE_LOW + pair["r"]).cast("int"))
-    return F.when(day.isNotNull(), moved.cast("string"))
+    padded = pattern.replace("M/d", "MM/dd").replace("d.M", "dd.MM")
+    return F.when(day.isNotNull(), F.when(F.length(value) == 10, F.date_format(moved, padded)).otherwise(F.date_format(moved, pattern)))
 
 
 def _social(value: Column, key: str) -> Column:
@@ -132,8 +143,8 @@ def _social(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; the national number is permuted within its length."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}", 0)
+    """The country code stays; the national number is permuted within its length, however it is grouped."""
+    code = F.regexp_extract(value, COUNTRY_CODE, 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     return F.concat(code, _refill(rest, _permute_digits(_digits(rest), key, "phone")))
 
@@ -171,6 +182,8 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(F.contains(value, F.lit("@")), _email(value, key))
         .when(whole(DATE), _date(value, key))
         .when(whole(IPV4), _ipv4(value, key))
+        .when(whole(OTHER_DATE) & F.contains(value, F.lit("/")), _date(value, key, "M/d/yyyy"))
+        .when(whole(OTHER_DATE), _date(value, key, "d.M.yyyy"))
         .when(whole(PHONE), _phone(value, key))
         .when(whole(SOCIAL), _social(value, key))
         .otherwise(_card(value, key))

@@ -1,8 +1,8 @@
 """Secret scanning with a trigram inverted index.
 
-Every rule's regular expression gives a Boolean trigram query: of each literal
-that a match must hold, all its trigrams have to occur; alternatives are joined
-by OR. An inverted index of the needed trigrams is built over each batch of texts
+A Boolean trigram query is derived from every rule's regular expression: of the
+literal text that a match must hold, all trigrams have to occur; alternatives are
+joined by OR. An inverted index of the needed trigrams is built over each batch of texts
 (lists of the texts that hold a trigram), the lists are intersected, and only the
 remaining texts are searched with the regular expression. Rules without a
 mandatory trigram search every text.
@@ -15,8 +15,10 @@ as empty and has no spans; rows and ids are never dropped or merged.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from re import _constants as op
+from re import _parser as parser
 
 import numpy as np
 import pandas as pd
@@ -26,14 +28,10 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """``literals``: one of them must occur in every match (ASCII case ignored); none: search every text.
-
-    A match counts if its ``group`` has at least ``shortest`` characters.
-    """
+    """A match of ``pattern`` counts if its ``group`` has at least ``shortest`` characters."""
 
     kind: str
     pattern: str
-    literals: tuple[str, ...] = ()
     group: int = 0
     shortest: int = 0
     ignore_case: bool = False
@@ -41,18 +39,53 @@ class Rule:
 
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-         ("password", "passwd", "secret", "token", "api_key", "apikey"), group=2, shortest=12, ignore_case=True),
-    Rule("access", r"AKIA[A-Z0-9]+", ("AKIA",), shortest=18),
+         group=2, shortest=12, ignore_case=True),
+    Rule("access", r"AKIA[A-Z0-9]+", shortest=18),
     Rule("hex", r"[0-9a-f]+", shortest=16),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", ("-----BEGIN ",)),
-    Rule("bearer", r"[Bb]earer\x20+[A-Za-z0-9+/_.=-]{20,}", ("bearer",)),
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("bearer", r"[Bb]earer\x20+[A-Za-z0-9+/_.=-]{20,}"),
 )
-
-
-def trigram_query(rule: Rule) -> list[set[int]]:
-    """The rule as an OR of ANDs over lower-case trigram codes; empty if nothing is mandatory."""
-    codes = lambda t: {(a << 16) | (b << 8) | c for a, b, c in zip(t, t[1:], t[2:])}
-    return [codes(word.lower().encode()) for word in rule.literals]
+MOST_ALTERNATIVES = 64
+
+
+def _letter(kind, value) -> str:
+    """The one lower-case ASCII character that an element of a pattern stands for, or ''."""
+    if kind is op.LITERAL:
+        found = {chr(value).lower()}
+    elif kind is op.IN and all(k is op.LITERAL for k, _ in value):
+        found = {chr(v).lower() for _, v in value}
+    else:
+        found = set()
+    return found.pop() if len(found) == 1 and min(found).isascii() else ""
+
+
+def _needed(elements: Iterable) -> list[set[str]]:
+    """What a match of ``elements`` must hold: one of several sets of trigrams. An empty set asks for nothing."""
+    options, run = [set()], ""
+    for kind, value in [*elements, (None, None)]:
+        letter = _letter(kind, value)
+        if letter:
+            run += letter
+            continue
+        options = [o | {run[i : i + 3] for i in range(len(run) - 2)} for o in options]
+        run, inner = "", [set()]
+        if kind is op.SUBPATTERN:
+            inner = _needed(value[-1])
+        elif kind in (op.MAX_REPEAT, op.MIN_REPEAT, op.POSSESSIVE_REPEAT) and value[0] > 0:
+            inner = _needed(value[2])
+        elif kind is op.ATOMIC_GROUP:
+            inner = _needed(value)
+        elif kind is op.BRANCH:
+            inner = [o for branch in value[1] for o in _needed(branch)]
+        if all(inner) and len(options) * len(inner) <= MOST_ALTERNATIVES:  # what is left out only lets more texts through
+            options = [a | b for a in options for b in inner]
+    return options
+
+
+def trigram_query(pattern: str, ignore_case: bool = False) -> list[set[int]]:
+    """The pattern as an OR of ANDs over lower-case trigram codes; empty if nothing is mandatory."""
+    options = _needed(parser.parse(pattern, re.IGNORECASE if ignore_case else 0))
+    return [{int.from_bytes(t.encode(), "big") for t in o} for o in options] if all(options) else []
 
 
 class TrigramIndex:
@@ -98,7 +131,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id, spans`` for every document; a span is a struct (start, end, kind), ordered by start and rule."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        queries = [trigram_query(rule) for rule in rules]
+        queries = [trigram_query(rule.pattern, rule.ignore_case) for rule in rules]
         index = TrigramIndex(set().union(*[c for q in queries for c in q]))
         finders = []
         for rule in rules:

@@ -115,6 +115,35 @@ def fetch(index: dict[str, np.ndarray], file, width: int, keys: np.ndarray) -> I
             yield key, start, np.frombuffer(file.read((end - start) * width), dtype=f"<u{width}").astype("<u4")
 
 
+def fetch_documents(spark: SparkSession, folder: str, doc_ids: DataFrame) -> DataFrame:
+    """``doc_id, start, ids`` of the documents that ``doc_ids`` (one column) names; unknown ids give no row.
+
+    The ranges of the shards, one row each, tell which shards may hold an id. Only those are
+    opened, and only the ids of the documents asked for are read from them.
+    """
+    shards = [tuple(r) for r in read_manifest(spark, folder).select("first_id", "last_id", "name", "width", "start").collect()]
+    firsts, lasts = (np.array([s[i] for s in shards], dtype=np.int64) for i in (0, 1))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = batch["key"].to_numpy(np.int64)
+            # A repeated doc_id may fill the end of one shard and the start of the next ones.
+            lows, highs = np.searchsorted(lasts, keys, "left"), np.searchsorted(firsts, keys, "right")
+            yield pd.DataFrame([(k, s) for k, a, b in zip(keys.tolist(), lows, highs) for s in range(a, b)], columns=["key", "shard"])
+
+    def read(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, _, name, width, start = shards[group[0]]
+        system, root = _open(folder)
+        index = _load(system, f"{root}/{name}.index")
+        with system.open_input_file(f"{root}/{name}.ids") as file:
+            found = [(key, start + at, ids.tobytes()) for key, at, ids in fetch(index, file, width, rows["key"].to_numpy(np.int64))]
+        return pd.DataFrame(found, columns=["doc_id", "start", "ids"])
+
+    keys = doc_ids.select(F.coalesce(F.col(doc_ids.columns[0]).cast("long"), F.lit(NO_ID)).alias("key")).distinct()
+    found = keys.mapInPandas(place, "key long, shard int").groupBy("shard").applyInPandas(read, "doc_id long, start long, ids binary")
+    return found.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document back from its shard: ``doc_id, start, ids`` (ids as little-endian unsigned 32-bit)."""
 

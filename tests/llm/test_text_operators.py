@@ -55,6 +55,38 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark, empty):
     assert pseudonyms.pseudonymise(empty, "key").count() == 0
 
 
+def test_equal_phone_numbers_and_dates_stay_equal_in_all_forms(spark):
+    # Made-up numbers and dates.
+    forms = ["+1 743 555 3824", "+17435553824", "+1 (743) 555-3824", "(743) 555-3824", "+44 20 7946 0958", "+442079460958",
+             "2024-02-09", "02/09/2024", "2/9/2024", "09.02.2024", "2024-02-09T10:00"]
+    rows = spark.createDataFrame(list(enumerate(forms)), "doc_id int, text string")
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymise(rows, "key").collect()}
+    assert "612345678" not in re.sub(r"\D", "", pseudonyms.pseudonymise(rows.limit(1).selectExpr("'+33 6 12 34 56 78' AS text"), "key").first().text)
+    digits = [re.sub(r"\D", "", got[i]) for i in range(6)]
+    assert digits[0] == digits[1] == digits[2] == "1" + digits[3] != "17435553824" and digits[4] == digits[5] != "442079460958"
+    year, month, day = got[6].split("-")
+    assert got[6] != forms[6] and got[7] == f"{month}/{day}/{year}" and got[8] == f"{int(month)}/{int(day)}/{year}"
+    assert got[9] == f"{day}.{month}.{year}" and got[10] == got[6] + "T10:00"
+    assert all(re.sub(r"\d", "9", got[i]) == re.sub(r"\d", "9", forms[i]) for i in (0, 1, 2, 3, 4, 5, 6, 7, 9, 10))
+
+
+def test_very_long_texts_do_not_exhaust_the_stack(spark, empty):
+    """Every pattern that runs in the JVM meets texts of 1 MB made of the parts it repeats."""
+    parts = ["a@b" + ".c" * 500_000, "1 " * 500_000, "+1" + " 2" * 500_000, "a" * 1_000_000 + "@b.c", "1.1." * 250_000, "x@" * 500_000]
+    rows = spark.createDataFrame(list(enumerate(parts)), "doc_id long, text string")
+    assert [r.n for r in pseudonyms.pseudonymise(rows, "key").selectExpr("length(text) AS n").collect()] == [len(t) for t in parts]
+    assert decontaminate.contamination(rows, rows.selectExpr("'i' AS item_id", "'no such text' AS text").limit(1)).where("n_hit > 0").count() == 0
+    assert exact_dedup.duplicate_groups(rows).count() == len(parts)
+
+
+def test_near_copies_of_different_texts_under_one_id(spark):
+    """Document 5 has two texts, one like document 3 and one like document 9; no text is lost."""
+    a, b = " ".join(WORDS[:90]), " ".join(f"v{i}" for i in range(90))
+    rows = spark.createDataFrame([(3, a + " x"), (5, a), (5, b), (9, b + " y")], "doc_id long, text string")
+    assert sorted(map(tuple, near_dedup.near_duplicates(rows).select("doc_id", "component_id").collect())) == [(3, 3), (5, 3), (5, 5), (9, 5)]
+    assert sorted(map(tuple, near_dedup.drop_near_duplicates(rows).collect())) == [(3, a + " x"), (5, b)]
+
+
 def test_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
