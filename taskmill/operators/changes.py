@@ -74,7 +74,7 @@ def _name_ids(users: DataFrame, name_col: str = "user") -> DataFrame:
     return users.where(F.col(name_col).isNotNull()).groupBy(name_col).agg(F.min("id").alias("_id"))
 
 
-def _apply_patch(tasks: DataFrame, patch: DataFrame, fields: list[str], run: RunSettings) -> DataFrame:
+def apply_patch(tasks: DataFrame, patch: DataFrame, fields: list[str], run: RunSettings) -> DataFrame:
     """Overlay per-task values and stamp ``updated_at`` on patched tasks.
 
     ``patch`` has one row per task id (``_pid``) with ``_v_<field>`` and
@@ -93,7 +93,7 @@ def _apply_patch(tasks: DataFrame, patch: DataFrame, fields: list[str], run: Run
     return joined.select(*cols)
 
 
-def _latest_per_task(matches: DataFrame, fields: list[str]) -> DataFrame:
+def latest_per_task(matches: DataFrame, fields: list[str]) -> DataFrame:
     """Per task id, each field's value from the highest-seq request that sets it.
 
     ``matches`` has ``_tid``, ``seq`` and ``_s_<field>`` (does it set the field)
@@ -121,8 +121,8 @@ def _set_field(
     matches = accepted.where(F.col("task_id").isNotNull()).select(
         F.col("task_id").alias("_tid"), "seq", value.alias(field_), F.lit(True).alias(f"_s_{field_}")
     )
-    patch = _latest_per_task(matches, [field_])
-    return ChangeOutcome(ws.replace(tasks=_apply_patch(ws["tasks"], patch, [field_], run)), rejected)
+    patch = latest_per_task(matches, [field_])
+    return ChangeOutcome(ws.replace(tasks=apply_patch(ws["tasks"], patch, [field_], run)), rejected)
 
 
 def set_status(ws: Workspace, change_requests: DataFrame, run: RunSettings) -> ChangeOutcome:
@@ -184,8 +184,8 @@ def update_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
     matches = select_tasks(accepted, ws["tasks"]).select(
         "_tid", "seq", *UPDATE_FIELDS, *[F.col(f).isNotNull().alias(f"_s_{f}") for f in UPDATE_FIELDS]
     )
-    patch = _latest_per_task(matches, UPDATE_FIELDS)
-    return ChangeOutcome(ws.replace(tasks=_apply_patch(ws["tasks"], patch, UPDATE_FIELDS, run)), rejected)
+    patch = latest_per_task(matches, UPDATE_FIELDS)
+    return ChangeOutcome(ws.replace(tasks=apply_patch(ws["tasks"], patch, UPDATE_FIELDS, run)), rejected)
 
 
 # --- create and delete -----------------------------------------------------------------
@@ -348,8 +348,8 @@ def reassign_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings)
         F.when(unassign, F.lit(None).cast("long")).otherwise(F.col("_id")).alias("user_id"),
         F.lit(True).alias("_s_user_id"),
     )
-    patch = _latest_per_task(resolved, ["user_id"])
-    out = ws.replace(tasks=_apply_patch(ws["tasks"], patch, ["user_id"], run), users=users)
+    patch = latest_per_task(resolved, ["user_id"])
+    out = ws.replace(tasks=apply_patch(ws["tasks"], patch, ["user_id"], run), users=users)
     return ChangeOutcome(out, rejected)
 
 
@@ -384,8 +384,8 @@ def reassign_all(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
         F.when(unassign, F.lit(None).cast("long")).otherwise(F.col("_to_id")).alias("user_id"),
         F.lit(True).alias("_s_user_id"),
     )
-    patch = _latest_per_task(resolved, ["user_id"])
-    out = ws.replace(tasks=_apply_patch(ws["tasks"], patch, ["user_id"], run), users=users)
+    patch = latest_per_task(resolved, ["user_id"])
+    out = ws.replace(tasks=apply_patch(ws["tasks"], patch, ["user_id"], run), users=users)
     return ChangeOutcome(out, rejected)
 
 
@@ -475,65 +475,6 @@ def force_delete_users(ws: Workspace, change_requests: DataFrame, run: RunSettin
     return ChangeOutcome(ws.replace(users=users), rejected, report=report)
 
 
-# --- several kinds at once -----------------------------------------------------------------
-
-PATCH_FIELDS = UPDATE_FIELDS
-
-
-def patch_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) -> ChangeOutcome:
-    """Apply every field-setting request kind in one patch, the latest ``seq`` winning per task and field.
-
-    Covers update, rename, status, done, priority and deadline, so a status set
-    by an update at seq 10 beats a status request at seq 5 whatever their kinds.
-    """
-    tasks = ws["tasks"]
-    empty_flags = {f: F.lit(False) for f in PATCH_FIELDS}
-
-    def shaped(df: DataFrame, values: dict[str, Column]) -> DataFrame:
-        cols = []
-        for f in PATCH_FIELDS:
-            dtype = "int" if f == "priority" else "string"
-            cols.append(values.get(f, F.lit(None)).cast(dtype).alias(f))
-            cols.append((F.lit(True) if f in values else empty_flags[f]).alias(f"_s_{f}"))
-        return df.select("_tid", "seq", *cols)
-
-    rejected_parts = []
-
-    upd = requests_for(change_requests, "update")
-    upd_ok, upd_bad = _split(_reject(upd, [
-        (F.col("task_id").isNull() & F.col("title_match").isNull(), "no selector"),
-        (F.col("content").isNull() & F.col("title").isNull() & F.col("priority").isNull()
-         & F.col("status").isNull() & F.col("due_date").isNull(), "no field"),
-    ]))
-    rejected_parts.append(upd_bad)
-    upd_m = select_tasks(upd_ok, tasks)
-    upd_shaped = upd_m.select(
-        "_tid", "seq", *[c for f in UPDATE_FIELDS for c in (F.col(f), F.col(f).isNotNull().alias(f"_s_{f}"))],
-    )
-
-    singles = [
-        (("status", "done"), "status", F.when(F.col("op") == "done", F.lit("DONE")).otherwise(F.col("status")),
-         [((F.col("op") == "status") & is_blank("status"), "empty status")]),
-        (("priority",), "priority", F.col("priority"), [(F.col("priority").isNull(), "no priority")]),
-        (("deadline",), "due_date", F.col("due_date"), [(is_blank("due_date"), "empty due date")]),
-        (("rename",), "content", F.col("content"), [(is_blank("content"), "empty content")]),
-    ]
-    parts = [upd_shaped.select("_tid", "seq", *[c for f in PATCH_FIELDS for c in (f, f"_s_{f}")])]
-    for ops, field_, value, rules in singles:
-        ok, bad = _split(_reject(requests_for(change_requests, *ops), rules))
-        rejected_parts.append(bad)
-        parts.append(shaped(ok.where(F.col("task_id").isNotNull()).withColumn("_tid", F.col("task_id")), {field_: value}))
-
-    matches = parts[0]
-    for part in parts[1:]:
-        matches = matches.unionByName(part)
-    patch = _latest_per_task(matches, PATCH_FIELDS)
-    rejected = rejected_parts[0]
-    for part in rejected_parts[1:]:
-        rejected = rejected.unionByName(part)
-    return ChangeOutcome(ws.replace(tasks=_apply_patch(tasks, patch, PATCH_FIELDS, run)), rejected)
-
-
 # --- validation --------------------------------------------------------------------------
 
 

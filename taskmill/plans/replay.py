@@ -1,23 +1,8 @@
 """Replay a whole change log against a workspace.
 
 The log is validated first: malformed requests and unknown ops are quarantined
-with their reason. Well-formed requests are then applied in stages, each stage
-reading the tables the previous one produced:
-
-1. ``create`` (new tasks get ids, so later stages can name them);
-2. every field-setting kind in one patch (update, rename, status, done,
-   priority, deadline), the latest ``seq`` winning per task and field;
-3. ``user_add``, ``reassign``, ``reassign_all``, ``subscribe`` and ``unsubscribe``,
-   exactly as if applied one by one in ``seq`` order;
-4. ``tag``;
-5. ``delete``;
-6. ``user_remove``, ``user_del``, ``user_prune``.
-
-The last two stages, and titles that select tasks, are judged on the tables that
-the earlier stages left: a delete beats any edit of the same task, and a removed
-user stays removed even if a later request adds the name again. Tables are
-checkpointed between stages so the plan of the last stage does not carry the
-whole history.
+with their reason. Well-formed requests are then applied exactly as if they came one by
+one in ``seq`` order, so the result does not depend on how a log is cut into batches.
 """
 
 from __future__ import annotations
@@ -26,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskmill.operators import changes as ch
-from taskmill.operators.timeline import apply_in_order
+from taskmill.operators.timeline import apply_log
 from taskmill.schema import WORKSPACE
 from taskmill.session import DEFAULT_RUN, RunSettings, checkpoint_root, fresh_dir
 from taskmill.sources.tables import Workspace, load_workspace, save_tables
@@ -38,7 +23,7 @@ def _cut(ws: Workspace, names: list[str]) -> Workspace:
     return ws.replace(**{n: ws[n].checkpoint(eager=True) for n in names})
 
 
-# The tables that each op may change, in the order in which the stages apply them.
+# The tables that each op may change.
 CHANGED_BY = {
     "create": ["tasks", "users", "files"],
     **dict.fromkeys(("update", "rename", "status", "done", "priority", "deadline"), ["tasks"]),
@@ -50,7 +35,6 @@ CHANGED_BY = {
     "delete": ["tasks", "task_topics", "project_tasks"],
     **dict.fromkeys(("user_remove", "user_del", "user_prune"), ["users"]),
 }
-IN_ORDER = ("user_add", "reassign", "reassign_all", "subscribe", "unsubscribe")
 
 
 def ops_present(change_requests: DataFrame) -> set[str]:
@@ -67,38 +51,17 @@ def touched_tables(ops: set[str]) -> list[str]:
 def replay(ws: Workspace, change_requests: DataFrame, run: RunSettings) -> tuple[Workspace, DataFrame]:
     """Apply the log; returns the final workspace and every rejected request with ``reason``.
 
-    Stages whose ops do not occur in the log are skipped, so a log of tag
-    requests touches only the topic tables.
+    Tables that no op of the log can change stay as they are.
     """
     _, good, quarantined = ch.validate_change_requests(change_requests)
     checkpoint_root(ws.spark)
     good = good.checkpoint()
-    present = ops_present(good)
-    rejected = [quarantined]
-    users_before = ws["users"]
-    created = ws.spark.createDataFrame([], "id long, seq long")
-    stages = [
-        (("create",), lambda w: ch.create_tasks(w, good, run)),
-        (("update", "rename", "status", "done", "priority", "deadline"), lambda w: ch.patch_tasks(w, good, run)),
-        (IN_ORDER, lambda w: apply_in_order(w, users_before, good, created, run)),
-        (("tag",), lambda w: ch.tag_tasks(w, good, run)),
-        (("delete",), lambda w: ch.delete_tasks(w, good, run)),
-        (("user_remove",), lambda w: ch.remove_users(w, good, run)),
-        (("user_del",), lambda w: ch.force_delete_users(w, good, run)),
-        (("user_prune",), lambda w: ch.prune_users(w, run)),
-    ]
-    for ops, apply in stages:
-        used = present.intersection(ops)
-        if not used:
-            continue
-        outcome = apply(ws)
-        created = outcome.extra.get("created", created)
-        rejected.append(outcome.rejected.select(*change_requests.columns, "reason"))
-        ws = _cut(outcome.workspace, touched_tables(used))
-    out = rejected[0]
-    for part in rejected[1:]:
-        out = out.unionByName(part)
-    return ws, out
+    changed = touched_tables(ops_present(good))
+    if not changed:
+        return ws, quarantined
+    outcome = apply_log(ws, good, run)
+    final = ws.replace(**{name: outcome.workspace[name] for name in changed})
+    return _cut(final, changed), quarantined.unionByName(outcome.rejected.select(*quarantined.columns))
 
 
 def replay_change_requests(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
