@@ -22,7 +22,7 @@ from taskmill.functions.dates import ntz_literal
 from taskmill.session import checkpoint_root
 
 
-def _partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
     """Range partitions for a ranking sort: the session's shuffle partition count, which a
     deployment sizes for its data (asking the input for its split count would run its
     shuffles early under adaptive execution)."""
@@ -37,7 +37,7 @@ def sorted_parts(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return (
-        df.repartitionByRange(_partitions(df), *order)
+        df.repartitionByRange(shuffle_partitions(df), *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 import duckdb
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -76,6 +78,19 @@ def test_near_duplicates_on_built_rows(spark):
     assert groups[11] == (9, 3)
 
 
+def test_near_duplicates_of_all_lengths(spark):
+    """Pairs at and just below the threshold, from 4 to 700 words, among texts of few different words."""
+    draw, contents = random.Random(4), []
+    for n in (4, 5, 8, 9, 10, 15, 24, 28, 29, 30, 35, 36, 44, 60, 120, 160, 175, 200, 700):
+        for changes in (n // 9, n // 9 + 1, n // 4, n // 4 + 1):
+            words = [f"w{i}" for i in draw.sample(range(900), n)]
+            kept = words[: n - changes] if changes > n // 9 + 1 else words[: n - changes] + [f"x{draw.randint(0, 90)}y{k}" for k in range(changes)]
+            contents += [(2 * len(contents), " ".join(words)), (2 * len(contents) + 1, " ".join(draw.sample(kept, len(kept))))]
+    expected = _brute_pairs(contents)
+    got = {(r.id_a, r.id_b): r.similarity for r in sim.near_duplicate_tasks(_tasks(spark, contents)).collect()}
+    assert len(expected) > 15 and got == pytest.approx(expected)
+
+
 def test_near_duplicates_on_table(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     rows = duckdb.sql(f"SELECT id, content FROM '{root}/tasks.parquet'").fetchall()
