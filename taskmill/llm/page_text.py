@@ -28,8 +28,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from html import unescape
 from itertools import groupby
 
@@ -44,6 +43,7 @@ EDGE = 2  # elements kept apart at both ends of a run of equal siblings; those b
 MOST_CHILDREN = 64
 MOST_SLOTS = 5000
 HOSTS_HELD = 2000
+MOST_REMEMBERED = 20_000
 TASK_GROUPS = 64
 BROADCAST_BYTES = 32 << 20
 
@@ -85,7 +85,19 @@ class Element:
         self.fixed = False  # its own text belongs to the template
 
 
-@lru_cache(maxsize=20_000)
+class Memo(dict):
+    """Remembers the results of a function; it starts anew when it holds ``MOST_REMEMBERED`` of them."""
+
+    def __init__(self, function: Callable) -> None:
+        self.function = function
+
+    def __missing__(self, key: tuple):
+        if len(self) >= MOST_REMEMBERED:
+            self.clear()
+        self[key] = self.function(*key)
+        return self[key]
+
+
 def describe(tag: str, attrs: str) -> tuple[str, bool]:
     """The label of an element, and whether it says that it holds something other than the main text."""
     found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attrs)}
@@ -99,8 +111,12 @@ def describe(tag: str, attrs: str) -> tuple[str, bool]:
     return f"{tag} {' '.join(words)}".strip(), tag in OTHER_TAGS or role in OTHER_ROLES or bool(named)
 
 
-def parse(page: str) -> Element:
-    """The tree of block elements; texts of inline elements belong to the block around them."""
+def parse(page: str, described: Memo | None = None) -> Element:
+    """The tree of block elements; texts of inline elements belong to the block around them.
+
+    ``described`` keeps what ``describe`` found on earlier pages.
+    """
+    described = Memo(describe) if described is None else described
     root = Element("html", "html", False)
     stack, at, deeper, in_link = [root], 0, 0, False
 
@@ -138,7 +154,7 @@ def parse(page: str) -> Element:
         attrs = token["attrs"] or ""
         lower = attrs.lower()
         plain = "class" not in lower and "id" not in lower and "role" not in lower
-        label, other = describe(tag, "" if plain else attrs)
+        label, other = described[tag, "" if plain else attrs]
         if tag not in BLOCKS and not other and tag != stack[-1].tag:
             continue
         if tag in BLOCKS and stack[-1].tag == "p":
@@ -271,9 +287,9 @@ def mark_fixed(found: list, slot: list, members: list, memo: dict) -> None:
             mark_fixed(found[3][i], slot[3][j], members[1][j], memo)
 
 
-def main_text(page: str, found: list | None = None) -> str:
+def main_text(page: str, found: list | None = None, described: Memo | None = None) -> str:
     """The main text of ``page``, whose host has the template ``found``."""
-    root = parse(page)
+    root = parse(page, described)
     if found:
         slot, members = slots([root])
         mark_fixed(found, slot, members, {})
@@ -304,6 +320,7 @@ WRAPPER = "host string, task int, pages array<long>, wrapper string"
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Wrappers of the hosts in one task."""
     held: dict[str, tuple[list, set]] = {}
+    described = Memo(describe)
 
     def write() -> pa.RecordBatch:
         return _written([(host, task, *one) for host, one in held.items()])
@@ -312,7 +329,7 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for host, part, page in zip(*(c.to_pylist() for c in batch.columns)):
             task = part % TASK_GROUPS
-            slot, _ = slots([parse(page)])
+            slot, _ = slots([parse(page, described)])
             text = _hash([page])
             held[host] = merge_wrappers(held.get(host), slot, {text})
             if len(held) > HOSTS_HELD:
@@ -351,11 +368,6 @@ def host_templates(pages: DataFrame) -> DataFrame:
     return grouped.groupBy("host").applyInArrow(_joined(True), WRAPPER).select("host", F.col("wrapper").alias("template"))
 
 
-@lru_cache(maxsize=1000)
-def _read(found: str) -> list:
-    return json.loads(found)
-
-
 def extract_text(pages: DataFrame, text: str = "text") -> DataFrame:
     """``pages`` with the column ``text`` (which replaces one of that name): the main text of ``html``."""
     templates = host_templates(pages).checkpoint()
@@ -365,7 +377,8 @@ def extract_text(pages: DataFrame, text: str = "text") -> DataFrame:
 
     @F.pandas_udf("string")
     def extract(html: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h or "", _read(t) if t else None) for h, t in zip(html, found)], dtype=object)
+        described, read = Memo(describe), Memo(json.loads)
+        return pd.Series([main_text(h or "", read[t,] if t else None, described) for h, t in zip(html, found)], dtype=object)
 
     found, old = templates.select(F.col("host").alias("_host"), F.col("template").alias("_template")), pages.columns
     both = pages.select(F.struct(*[pages[c] for c in old]).alias("page"), host_of(pages["url"]).alias("_host")).join(found, "_host", "left")
