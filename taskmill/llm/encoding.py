@@ -54,6 +54,7 @@ def make_encoder(tokenizer: str, plain_control: bool = False) -> Callable[[str],
     whole = Tokenizer.from_str(tokenizer)
     whole.encode_special_tokens = plain_control
     control = [] if plain_control else [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
+    lead = os.path.commonprefix(control)[:1]  # one quick look for it rules out nearly all texts
     model, split, normal = whole.model, whole.pre_tokenizer, whole.normalizer
     word = re.compile(f"( ?[{LETTERS}]+)([.,]?)").fullmatch
 
@@ -81,7 +82,7 @@ def make_encoder(tokenizer: str, plain_control: bool = False) -> Callable[[str],
     memo, pieces_of = Memo(), re.compile(piece_pattern(tokenizer)).findall
 
     def encode(text: str) -> np.ndarray:
-        if any(c in text for c in control):  # it ends the words beside it, so such a text is encoded in one go
+        if control and lead in text and any(c in text for c in control):  # it ends the words beside it, so such a text is encoded in one go
             return np.array(whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
         if len(memo) > MEMO_PIECES:
             memo.clear()
