@@ -47,6 +47,16 @@ BLOCK_SCHEMA = StructType(
 )
 
 
+def drop_plain_texts(corpus: DataFrame) -> DataFrame:
+    """``path, text`` with NULL for texts that no comment or block scanner finds anything in.
+
+    Keeps every path, so a build can hold on to what it still needs of a large tree.
+    """
+    text = F.col("text")
+    marked = text.rlike(COMMENT_PATTERN) | text.contains(BLOCK_START) | text.rlike(BRACE_OPEN_PATTERN)
+    return corpus.select("path", F.when(marked, text).alias("text"))
+
+
 # --- .todo lists ---------------------------------------------------------------------
 
 

@@ -9,6 +9,9 @@ duplicates them, as users of a rescan expect.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,10 @@ from taskmill.session import RunSettings
 from taskmill.sources.corpus import filter_source_files
 from taskmill.sources.tables import Workspace
 
+# What a build can look for: lines of .todo files, marker comments, marker and brace blocks.
+EXTRACTORS = ("todo_files", "comments", "blocks")
+
+
 def build_order() -> list[Column]:
     """The order in which new tasks get their ids: extractor, path, lines."""
     kinds = F.array(*map(F.lit, ("todo", "comment", "marker", "brace")))
@@ -36,33 +43,43 @@ def max_task_id(ws: Workspace) -> int:
     return max_id((ws["tasks"], "id"), (ws["task_topics"], "task_id"), (ws["project_tasks"], "task_id"))
 
 
-def mined_tasks(source_files: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
-    """Every task the extractors find: ``kind, path, line_start, line_end, content, title``.
+def mined_tasks(
+    source_files: DataFrame, corpus: DataFrame | None = None, extractors: Sequence[str] = EXTRACTORS
+) -> DataFrame:
+    """Every task the chosen extractors find: ``kind, path, line_start, line_end, content, title``.
 
     ``.todo`` lines come from every ``.todo`` file; comments and cleaned blocks
     from the scannable files only (``corpus``, computed from ``source_files``
     when not given; pass a persisted one to read the tree once).
     """
+    unknown = set(extractors) - set(EXTRACTORS)
+    if unknown or not extractors:
+        raise ValueError(f"extractors must be some of {', '.join(EXTRACTORS)}, not {sorted(unknown) or 'none'}")
     corpus = filter_source_files(source_files) if corpus is None else corpus
-    todo = ex.extract_todo_files(source_files).select(
-        F.lit("todo").alias("kind"), "path", F.col("line_no").alias("line_start"),
-        _null("int").alias("line_end"), "content", "title",
-    )
-    comments = ex.extract_comments(corpus).select(
-        F.lit("comment").alias("kind"), "path", F.col("line_no").alias("line_start"),
-        _null("int").alias("line_end"), "content", _null("string").alias("title"),
-    )
-    blocks = ex.clean_blocks(ex.extract_blocks(corpus)).select(
-        "kind", "path", "line_start", "line_end", "content", _null("string").alias("title")
-    )
-    return todo.unionByName(comments).unionByName(blocks)
-
-
-def scanned_paths(source_files: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
-    """Paths the scanners read: every ``.todo`` file and every scannable file."""
-    corpus = filter_source_files(source_files) if corpus is None else corpus
+    no_end, no_title = _null("int").alias("line_end"), _null("string").alias("title")
+    found = []
+    if "todo_files" in extractors:
+        found.append(ex.extract_todo_files(source_files).select(
+            F.lit("todo").alias("kind"), "path", F.col("line_no").alias("line_start"), no_end, "content", "title"))
+    if "comments" in extractors:
+        found.append(ex.extract_comments(corpus).select(
+            F.lit("comment").alias("kind"), "path", F.col("line_no").alias("line_start"), no_end, "content", no_title))
+    if "blocks" in extractors:
+        found.append(ex.clean_blocks(ex.extract_blocks(corpus)).select(
+            "kind", "path", "line_start", "line_end", "content", no_title))
+    return reduce(DataFrame.unionByName, found)
+
+
+def scanned_paths(
+    source_files: DataFrame, corpus: DataFrame | None = None, extractors: Sequence[str] = EXTRACTORS
+) -> DataFrame:
+    """Paths the chosen extractors read: every ``.todo`` file, every scannable file, or both."""
     todo = source_files.where(F.col("path").endswith(".todo")).select("path")
-    return todo.unionByName(corpus.select("path")).distinct()
+    if set(extractors) == {"todo_files"}:
+        return todo.distinct()
+    corpus = filter_source_files(source_files) if corpus is None else corpus
+    scannable = corpus.select("path")
+    return (todo.unionByName(scannable) if "todo_files" in extractors else scannable).distinct()
 
 
 def new_tasks(numbered: DataFrame, run: RunSettings, owner_id: int | None = None) -> DataFrame:
@@ -86,17 +103,17 @@ def new_tasks(numbered: DataFrame, run: RunSettings, owner_id: int | None = None
 
 def build_tasks(
     ws: Workspace, source_files: DataFrame, run: RunSettings, owner_id: int | None = None,
-    corpus: DataFrame | None = None,
+    corpus: DataFrame | None = None, extractors: Sequence[str] = EXTRACTORS,
 ) -> Workspace:
-    """Mine ``source_files`` and append the tasks found; returns the new workspace.
+    """Mine ``source_files`` with the chosen extractors and append the tasks found; returns the new workspace.
 
     New tasks are ``TODO`` and owned by ``owner_id`` (unassigned by default),
     created at ``run.as_of``. Every scanned file is registered, with or without
     tasks; new file ids follow path order above the largest files id. Task ids
     follow (extractor, path, line_start, line_end) above every task id in use.
     """
-    files = register_files(ws["files"], scanned_paths(source_files, corpus), run.as_of)
-    found = mined_tasks(source_files, corpus)
+    files = register_files(ws["files"], scanned_paths(source_files, corpus, extractors), run.as_of)
+    found = mined_tasks(source_files, corpus, extractors)
     ids = smallest_id_by_name(files, "path", "file_id")
     numbered = append_with_ids(found.join(ids, "path", "left"), build_order(), max_task_id(ws))
     return ws.replace(tasks=ws["tasks"].unionByName(new_tasks(numbered, run, owner_id)), files=files)

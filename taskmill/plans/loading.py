@@ -9,6 +9,8 @@ files.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from taskmill.operators import keys
 from taskmill.operators import loading as ld
 from taskmill.operators import todotxt as tt
+from taskmill.operators.extract import drop_plain_texts
 from taskmill.session import DEFAULT_RUN, RunSettings, fresh_dir
 from taskmill.sources.corpus import filter_source_files
 from taskmill.sources.tables import load_workspace, read_table, save_tables
@@ -168,14 +171,23 @@ def _write_and_read(spark: SparkSession, ws, label: str, names: list[str]) -> Da
     return read_table(spark, out, "tasks")
 
 
-def build_tasks(spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Mine the source tree with every extractor and return the tasks table after the build."""
+def build_tasks(
+    spark: SparkSession, root: str, run: RunSettings = DEFAULT_RUN, extractors: Sequence[str] = ld.EXTRACTORS,
+    assign_to_caller: bool = False,
+) -> DataFrame:
+    """Mine the source tree with the chosen extractors and return the tasks table after the build.
+
+    New tasks have no owner, or the caller, who must be a known user, with ``assign_to_caller``.
+    """
     ws = load_workspace(spark, root)
-    # The scannable corpus feeds the comment and block scanners and the file
-    # registration; keeping it lets the tree's bytes be read and checked once.
-    corpus = filter_source_files(ws["source_files"]).persist(StorageLevel.MEMORY_AND_DISK)
+    owner = ld.caller_id(ws["users"], run.actor) if assign_to_caller else None
+    if assign_to_caller and owner is None:
+        raise ValueError(f"no user is named {run.actor}")
+    # The comment and block scanners and the file registration share one pass over the tree;
+    # only texts that hold a marker are kept for them.
+    corpus = drop_plain_texts(filter_source_files(ws["source_files"])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        after = ld.build_tasks(ws, ws["source_files"], run, corpus=corpus)
+        after = ld.build_tasks(ws, ws["source_files"], run, owner, corpus, extractors)
         return _write_and_read(spark, after, "build", ["tasks", "files"])
     finally:
         corpus.unpersist()

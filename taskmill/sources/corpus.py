@@ -4,8 +4,8 @@ A tree arrives either as a table of ``(path, modified, length, content)`` rows
 (what ``read_tree`` produces, or any existing table of that shape) or is read
 from a folder with ``read_tree``. Spark's own file sources skip names that start
 with ``.`` or ``_`` and empty files, while the scanners must see them, so
-``read_tree`` is a small Python data source that lists and reads files on the
-executors, one partition per top-level folder.
+``read_tree`` lists the folders of each depth on the executors, then deals the
+files out evenly to be read.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskmill import schema
 from taskmill.functions.text import decode_utf8_or_null
+from taskmill.session import checkpoint_root
 
 # Folders whose contents are never scanned for comments or blocks.
 EXCLUDED_DIRS = [".git", ".svn", ".hg", "node_modules", "vendor"]
@@ -84,77 +86,77 @@ def explode_lines(corpus: DataFrame, text: str = "text") -> DataFrame:
 
 # --- reading a folder --------------------------------------------------------------
 
+ENTRY_SCHEMA = "path string, is_folder boolean, modified timestamp_ntz, length long"
+READ_BYTES = 64 << 20  # file bytes that one batch holds before it is handed on
 
-def _walk(base: str, start: str, recursive: bool = True):
-    """Yield regular files under ``start`` (hidden names included) as rows; a folder that cannot be read is an error."""
-    stack = [start]
-    while stack:
-        current = stack.pop()
-        for entry in list(os.scandir(current)):
-            if entry.is_symlink():
-                continue
-            if entry.is_dir():
-                if recursive:
-                    stack.append(entry.path)
-            elif entry.is_file():
-                with open(entry.path, "rb") as fh:
-                    data = fh.read()
-                st = entry.stat()
-                yield (
-                    os.path.relpath(entry.path, base).replace(os.sep, "/"),
-                    _dt.datetime.fromtimestamp(st.st_mtime, _dt.UTC).replace(tzinfo=None),
-                    len(data),
-                    data,
-                )
-
-
-def _tree_source_class():
-    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-    class _TreePartition(InputPartition):
-        def __init__(self, start: str, recursive: bool):
-            super().__init__(start)
-            self.start = start
-            self.recursive = recursive
+def _list_folders(base: str):
+    """What lies in each folder, as rows; a folder that cannot be read is an error."""
 
-    class _TreeReader(DataSourceReader):
-        def __init__(self, base: str):
-            self.base = base
+    def run(batches):
+        for batch in batches:
+            for folder in batch["path"]:
+                rows = []
+                for entry in os.scandir(os.path.join(base, folder)):
+                    if entry.is_symlink() or not (entry.is_dir() or entry.is_file()):
+                        continue
+                    st = entry.stat()
+                    modified = _dt.datetime.fromtimestamp(st.st_mtime, _dt.UTC).replace(tzinfo=None)
+                    path = f"{folder}/{entry.name}" if folder else entry.name
+                    rows.append((path, entry.is_dir(), modified, st.st_size))
+                yield pd.DataFrame(rows, columns=["path", "is_folder", "modified", "length"])
 
-        def partitions(self):
-            # The top-level files form one partition; each top-level folder is
-            # listed and read by its own task.
-            parts = [_TreePartition(self.base, False)]
-            for entry in sorted(os.scandir(self.base), key=lambda e: e.name):
-                if entry.is_dir() and not entry.is_symlink():
-                    parts.append(_TreePartition(entry.path, True))
-            return parts
+    return run
 
-        def read(self, partition):
-            yield from _walk(self.base, partition.start, partition.recursive)
 
-    class TreeSource(DataSource):
-        @classmethod
-        def name(cls):
-            return "taskmill_tree"
+def _read_files(base: str):
+    """The bytes of each listed file, handed on whenever ``READ_BYTES`` have come together."""
 
-        def schema(self):
-            return schema.SOURCE_FILES
+    def run(batches):
+        columns = ["path", "modified", "length", "content"]
+        for batch in batches:
+            rows, held = [], 0
+            for path, modified in zip(batch["path"], batch["modified"]):
+                with open(os.path.join(base, path), "rb") as fh:
+                    data = fh.read()
+                rows.append((path, modified, len(data), data))
+                held += len(data)
+                if held >= READ_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
-        def reader(self, schema):
-            return _TreeReader(self.options["path"])
+    return run
 
-    return TreeSource
 
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``path, modified, length`` of every regular file under ``root``, listed level by level.
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
+    All folders of one depth are listed side by side, one job a level.
+    """
+    checkpoint_root(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    folders, found = spark.createDataFrame([("",)], "path string"), None
+    while True:
+        entries = folders.repartition(tasks).mapInPandas(_list_folders(root), ENTRY_SCHEMA).checkpoint()
+        files = entries.where("NOT is_folder").select("path", "modified", "length")
+        found = files if found is None else found.unionByName(files)
+        folders = entries.where("is_folder").select("path")
+        if folders.isEmpty():
+            return found
+
+
+def read_tree(spark: SparkSession, root: str, task_bytes: int = 128 << 20) -> DataFrame:
     """Every regular file under ``root`` as ``path, modified, length, content``.
 
     Paths are relative to ``root`` with ``/`` separators. Hidden and
     underscore-prefixed names and empty files are included; symbolic links are
-    not followed. Executors list and read the files themselves, so ``root`` must
-    be a folder every executor can see (a shared mount); trees in object stores
-    arrive as a ``source_files`` table instead.
+    not followed. The files are dealt out evenly over tasks of about ``task_bytes``,
+    whatever folder they lie in. Executors list and read the files themselves, so
+    ``root`` must be a folder every executor can see (a shared mount); trees in object
+    stores arrive as a ``source_files`` table instead.
     """
-    spark.dataSource.register(_tree_source_class())
-    return spark.read.format("taskmill_tree").schema(schema.SOURCE_FILES).option("path", root).load()
+    files = list_tree(spark, root)
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), total // task_bytes + 1)
+    return files.repartition(tasks).mapInPandas(_read_files(root), schema.SOURCE_FILES)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from taskmill import schema
 from taskmill.operators import extract as ex
 from taskmill.sources import corpus as cp
@@ -162,3 +164,19 @@ def test_read_tree_includes_hidden_and_empty_files(spark, tmp_path):
     (tmp_path / "top.todo").write_text("a | b\n")
     rows = {r.path: r.length for r in cp.read_tree(spark, str(tmp_path)).collect()}
     assert rows == {".github/ci.yml": 13, "pkg/__init__.py": 0, "top.todo": 6}
+
+
+def test_read_tree_spreads_one_large_folder(spark, tmp_path):
+    deep = tmp_path / "only" / "folder"
+    deep.mkdir(parents=True)
+    for i in range(60):
+        (deep / f"{i}.txt").write_text("x" * i)
+    (deep / "link.txt").symlink_to(deep / "1.txt")
+    tree = cp.read_tree(spark, str(tmp_path))
+    rows = tree.select("path", "length", F.spark_partition_id().alias("task")).collect()
+    assert {r.path: r.length for r in rows} == {f"only/folder/{i}.txt": i for i in range(60)}
+    assert len({r.task for r in rows}) > 4
+
+
+def test_read_tree_of_an_empty_folder(spark, tmp_path):
+    assert cp.read_tree(spark, str(tmp_path)).collect() == []
