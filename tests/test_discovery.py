@@ -91,6 +91,19 @@ def test_near_duplicates_of_all_lengths(spark):
     assert len(expected) > 15 and got == pytest.approx(expected)
 
 
+def test_long_texts_of_a_small_vocabulary_give_few_candidates(spark):
+    draw = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(1500)]
+    texts = [draw.sample(vocabulary, draw.randint(200, 400)) for _ in range(80)]
+    texts += [t[: len(t) * 9 // 10] + [f"new{i}" for i in range(len(t) // 50)] for t in texts[:10]]
+    sets = sim.distinct_sets(sim.word_sets(_tasks(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])))
+    found = {(r.key_a, r.key_b) for r in sim.candidate_pairs(sets).collect()}
+    rows = sets.select("min_id", "words").collect()
+    near = {tuple(sorted((a.min_id, b.min_id))) for a, b in itertools.combinations(rows, 2)
+            if 5 * len(set(a.words) & set(b.words)) >= 4 * len(set(a.words) | set(b.words))}
+    assert len(near) == 10 and near <= found and len(found) <= 20
+
+
 def test_near_duplicates_on_table(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     rows = duckdb.sql(f"SELECT id, content FROM '{root}/tasks.parquet'").fetchall()
