@@ -167,6 +167,27 @@ def test_a_topic_with_few_tasks_is_suggested_for_its_word(spark):
     assert [r.topic_id for r in sorted(found, key=lambda r: r["rank"])][0] == 4 and len(found) == 3
 
 
+def test_suggestions_are_the_best_of_all_topics_though_few_are_scored(spark):
+    draw = random.Random(5)
+    tasks = [(i, " ".join(draw.sample([f"w{j}" for j in range(50)], draw.choice([2, 6, 30])))) for i in range(460)]
+    links = [(i, min(draw.randint(1, 40), draw.randint(1, 40), draw.randint(1, 40))) for i in range(400)]
+    tasks, links = _tasks(spark, tasks), spark.createDataFrame(links, "task_id long, topic_id long")
+    names = spark.createDataFrame([(i, f"t{i}", None) for i in range(1, 41)], schema.TOPICS)
+    untagged, model = tasks.where("id >= 400"), sg.train(tasks, links)
+    known = sg.task_words(untagged).join(model.evidence.select("word").distinct(), "word", "left_semi")
+    sized = known.groupBy("task_id").agg(F.count("*").alias("n_known"))
+    every = sg.score(sized.select("task_id").crossJoin(model.priors.select("topic_id")), known, sized, model).collect()
+    best = {}
+    for r in sorted(every, key=lambda r: (-round(r.score, 9), r.topic_id)):
+        best.setdefault(r.task_id, []).append((r.topic_id, round(r.score, 6)))
+    found = {}
+    for r in sg.suggest(untagged, model, names).orderBy("task_id", "rank").collect():
+        found.setdefault(r.task_id, []).append((r.topic_id, round(r.score, 6)))
+    assert found == {task: topics[:3] for task, topics in best.items()}
+    bars = sized.join(spark.createDataFrame([(t, s[2][1]) for t, s in best.items()], "task_id long, bar double"), "task_id")
+    assert sg.topics_by_words(known, bars, model).count() < len(every) / 2
+
+
 def test_suggestions_never_fall_below_the_prior_on_the_tables(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     tasks = spark.read.parquet(f"{root}/tasks.parquet")
