@@ -93,17 +93,17 @@ def apply_patch(tasks: DataFrame, patch: DataFrame, fields: list[str], run: RunS
     return joined.select(*cols)
 
 
-def latest_per_task(matches: DataFrame, fields: list[str]) -> DataFrame:
-    """Per task id, each field's value from the highest-seq request that sets it.
+def _latest(matches: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """Per ``key``, ``_w_<field>``: seq and value of the highest-seq request that sets the field.
 
-    ``matches`` has ``_tid``, ``seq`` and ``_s_<field>`` (does it set the field)
-    plus ``<field>`` values. ``max`` over a struct led by ``seq`` is a partial
-    aggregate, so a hot task id is combined before the shuffle.
+    ``max`` over a struct led by ``seq`` is a partial aggregate, so a hot key is combined before the shuffle.
     """
-    aggs = []
-    for f in fields:
-        aggs.append(F.max(F.when(F.col(f"_s_{f}"), F.struct(F.col("seq"), F.col(f).alias("v")))).alias(f"_w_{f}"))
-    per = matches.groupBy("_tid").agg(*aggs)
+    return matches.groupBy(key).agg(
+        *[F.max(F.when(F.col(f"_s_{f}"), F.struct(F.col("seq"), F.col(f).alias("v")))).alias(f"_w_{f}") for f in fields])
+
+
+def _as_patch(per: DataFrame, fields: list[str]) -> DataFrame:
+    """The rows of ``_latest`` by ``_tid`` in the form that ``apply_patch`` takes."""
     return per.select(
         F.col("_tid").alias("_pid"),
         *[F.col(f"_w_{f}.v").alias(f"_v_{f}") for f in fields],
@@ -111,6 +111,15 @@ def latest_per_task(matches: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
+def latest_per_task(matches: DataFrame, fields: list[str]) -> DataFrame:
+    """Per task id, each field's value from the highest-seq request that sets it.
+
+    ``matches`` has ``_tid``, ``seq`` and ``_s_<field>`` (does it set the field)
+    plus ``<field>`` values.
+    """
+    return _as_patch(_latest(matches, "_tid", fields), fields)
+
+
 # --- field setters -------------------------------------------------------------------
 
 
@@ -181,10 +190,12 @@ def update_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
          & F.col("status").isNull() & F.col("due_date").isNull(), "no field"),
     ]
     accepted, rejected = _split(_reject(req, rules))
-    matches = select_tasks(accepted, ws["tasks"]).select(
-        "_tid", "seq", *UPDATE_FIELDS, *[F.col(f).isNotNull().alias(f"_s_{f}") for f in UPDATE_FIELDS]
-    )
-    patch = latest_per_task(matches, UPDATE_FIELDS)
+    setters = accepted.select("task_id", "title_match", "seq", *UPDATE_FIELDS, *[F.col(f).isNotNull().alias(f"_s_{f}") for f in UPDATE_FIELDS])
+    # Many requests may name a title that many tasks have: combined per title first, each task meets one row.
+    by_id = _latest(setters.where(F.col("task_id").isNotNull()), "task_id", UPDATE_FIELDS)
+    by_title = _latest(setters.where(F.col("task_id").isNull()), "title_match", UPDATE_FIELDS).withColumn("task_id", F.lit(None).cast("long"))
+    winners = select_tasks(by_id.withColumn("title_match", F.lit(None).cast("string")).unionByName(by_title), ws["tasks"])
+    patch = _as_patch(winners.groupBy("_tid").agg(*[F.max(f"_w_{f}").alias(f"_w_{f}") for f in UPDATE_FIELDS]), UPDATE_FIELDS)
     return ChangeOutcome(ws.replace(tasks=apply_patch(ws["tasks"], patch, UPDATE_FIELDS, run)), rejected)
 
 
@@ -239,7 +250,7 @@ def delete_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
         _reject(req, [(F.col("task_id").isNull() & F.col("title_match").isNull(), "no selector")])
     )
     tasks = ws["tasks"]
-    chosen = select_tasks(accepted, tasks).select(F.col("_tid").alias("_del")).distinct()
+    chosen = select_tasks(accepted.select("task_id", "title_match").distinct(), tasks).select(F.col("_tid").alias("_del")).distinct()
     chosen = chosen.join(tasks.select(F.col("id").alias("_del")), "_del", "left_semi")
     keep_tasks = tasks.join(chosen, tasks["id"] == chosen["_del"], "left_anti")
     keep_links = ws["task_topics"].join(chosen, F.col("task_id") == F.col("_del"), "left_anti")

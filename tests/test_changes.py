@@ -76,6 +76,15 @@ def test_update_tasks(spark, ws):
     assert _rejected(out) == {4: "no selector", 5: "no field"}
 
 
+def test_requests_for_one_title_are_combined_before_they_meet_its_tasks(spark, ws, monkeypatch):
+    met, select = [], ch.select_tasks
+    monkeypatch.setattr(ch, "select_tasks", lambda accepted, tasks: met.append(accepted.count()) or select(accepted, tasks))
+    rows = [{"seq": i, "op": "update", "title_match": "Fix x", "status": f"S{i}"} for i in range(1, 30)]
+    t = _tasks(ch.update_tasks(ws, _req(spark, *rows, {"seq": 0, "op": "update", "task_id": 10, "status": "old", "priority": 4}), RUN))
+    assert met == [2]
+    assert (t[10].status, t[10].priority, t[12].status, t[12].priority, t[11].status) == ("S29", 4, "S29", None, "DONE")
+
+
 def test_single_field_setters(spark, ws):
     req = _req(
         spark,
