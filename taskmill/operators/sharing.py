@@ -17,7 +17,7 @@ from taskmill.operators.keys import shuffle_partitions
 from taskmill.operators.query import is_incomplete
 from taskmill.operators.upkeep import Upkeep
 from taskmill.schema import TASK_COLUMNS
-from taskmill.session import RunSettings, checkpoint_root, fresh_dir
+from taskmill.session import RunSettings, checkpoint_root, saved
 from taskmill.sources.tables import Workspace
 
 
@@ -45,14 +45,6 @@ def _seats(followers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _place(followers, "topic_id", "user_id", "place"), followers.groupBy("topic_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _saved(shares: DataFrame) -> DataFrame:
-    """``shares`` written and read back. A checkpoint would keep the size that Spark guesses for its
-    joins, and that guess grows so fast from round to round that planning soon takes minutes."""
-    path = fresh_dir(shares.sparkSession, "share-round")
-    shares.write.parquet(path)
-    return shares.sparkSession.read.schema(shares.schema).parquet(path)
-
-
 def share_out(
     tasks: DataFrame, task_topics: DataFrame, user_topics: DataFrame, users: DataFrame, percent: int = 10, slack: int = 2
 ) -> DataFrame:
@@ -78,8 +70,8 @@ def share_out(
     )
     seats, sizes = _seats(followers)
     first = options.groupBy("id").agg(F.min_by("topic_id", F.xxhash64("id", "topic_id")).alias("topic_id"))
-    shares = _saved(first.join(sizes, "topic_id").withColumn("place", _drawn(F.col("n"), 0)).join(
-        seats, ["topic_id", "place"]).select("id", "user_id"))
+    shares = saved(first.join(sizes, "topic_id").withColumn("place", _drawn(F.col("n"), 0)).join(
+        seats, ["topic_id", "place"]).select("id", "user_id"), "share-round")
 
     turn = 0
     while True:
@@ -109,7 +101,8 @@ def share_out(
         # Half of the gap may leave the one and half may reach the other, so neither overshoots.
         leaving = _place(asked.checkpoint(), "user_id", "id", "leaves").where("2 * leaves <= gap")
         moves = _place(leaving.checkpoint(), "new_user", "id", "arrives").where("2 * arrives <= gap").select("id", "new_user")
-        shares = _saved(shares.join(moves, "id", "left").select("id", F.coalesce("new_user", "user_id").alias("user_id")))
+        # With a checkpoint the guessed size of the joins would grow from round to round, until planning takes minutes.
+        shares = saved(shares.join(moves, "id", "left").select("id", F.coalesce("new_user", "user_id").alias("user_id")), "share-round")
 
 
 def share_out_tasks(ws: Workspace, run: RunSettings) -> Upkeep:

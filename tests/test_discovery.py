@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -15,6 +16,7 @@ from taskmill.operators.components import connected_components
 from taskmill.operators import similarity as sim
 from taskmill.operators import suggest as sg
 from taskmill.plans import discovery, reports
+from taskmill.session import checkpoint_root
 
 
 def _brute_pairs(rows):
@@ -104,6 +106,15 @@ def test_long_texts_of_a_small_vocabulary_give_few_candidates(spark):
     assert len(near) == 10 and near <= found and len(found) <= 20
 
 
+def test_saved_steps_take_little_more_disk_than_the_texts(spark):
+    draw = random.Random(12)
+    texts = [" ".join(f"word{draw.randrange(1000)}" for _ in range(30)) for _ in range(4000)]
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {f for f in root.rglob("*") if f.is_file()}
+    sim.near_duplicate_tasks(_tasks(spark, list(enumerate(texts)))).count()
+    assert sum(f.stat().st_size for f in root.rglob("*") if f.is_file() and f not in before) < 1.5 * sum(map(len, texts))
+
+
 def test_near_duplicates_on_table(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     rows = duckdb.sql(f"SELECT id, content FROM '{root}/tasks.parquet'").fetchall()
