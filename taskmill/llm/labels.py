@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents for fitting classifiers."""
+"""Labelled documents for fitting classifiers."""
 
 from __future__ import annotations
 
@@ -13,10 +13,10 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def class_counts(labels: DataFrame, label: str) -> dict[int, int]:
-    """How many documents that are not held out carry each label."""
-    known = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", F.col(label).cast("int").alias("label"))
-    return {r["label"]: r["count"] for r in known.distinct().where("label IN (0, 1)").groupBy("label").count().collect()}
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label`` of the documents that are not held out."""
+    return labels.select("doc_id", F.col(label).cast("int").alias("label")).where(
+        F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct()
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
@@ -25,8 +25,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     Held-out documents take no part. The chosen ids are few and bounded, so they
     are broadcast and the texts are read without a shuffle.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(
-        F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct()
+    known = known_labels(labels, label)
     mixed = F.xxhash64(F.col("doc_id"), F.lit("sample"))
     chosen = reduce(DataFrame.union, [known.where(F.col("label") == k).orderBy(mixed, "doc_id").limit(per_class) for k in (0, 1)])
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "label")
