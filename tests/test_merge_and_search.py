@@ -89,3 +89,13 @@ def test_search_ignores_case_and_order(spark):
     assert {k: [i for _, i, _ in sorted(v)] for k, v in got.items()} == {"LOGIN fix": [1, 2], "fix, login": [1, 2]}
     assert sorted(got["LOGIN fix"]) == sorted(got["fix, login"])
     assert search.search_tasks(tasks.limit(0), asked).count() == search.search_tasks(tasks, asked.limit(0)).count() == 0
+
+
+def test_search_deals_out_its_sums(spark, monkeypatch):
+    """Common words give many sums, which no partition may hold alone; the result does not depend on the number of partitions."""
+    rows = [(i, f"fix w{i % 3}", f"login w{i % 5} w{i % 7}") for i in range(60)]  # made-up tasks
+    tasks = spark.createDataFrame(rows, "id long, title string, content string")
+    asked = spark.createDataFrame([(f"fix login w{i}",) for i in range(8)], "search string")
+    few = sorted(search.search_tasks(tasks, asked).collect())
+    monkeypatch.setattr(search, "SUMS_PER_TASK", 50)
+    assert search.parts_for(1000, tasks) == 20 and sorted(search.search_tasks(tasks, asked).collect()) == few and len(few) == 80
