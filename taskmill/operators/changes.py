@@ -240,7 +240,7 @@ def create_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) ->
         _ts(run).alias("updated_at"),
     )
     out = ws.replace(tasks=ws["tasks"].unionByName(new_tasks), users=users, files=files)
-    return ChangeOutcome(out, rejected, extra={"created": numbered.select("id", "seq")})
+    return ChangeOutcome(out, rejected, extra={"created": numbered.select("id", "seq"), "tasks": new_tasks})
 
 
 def delete_tasks(ws: Workspace, change_requests: DataFrame, run: RunSettings) -> ChangeOutcome:

@@ -99,3 +99,11 @@ def test_search_deals_out_its_sums(spark, monkeypatch):
     few = sorted(search.search_tasks(tasks, asked).collect())
     monkeypatch.setattr(search, "SUMS_PER_TASK", 50)
     assert search.parts_for(1000, tasks) == 20 and sorted(search.search_tasks(tasks, asked).collect()) == few and len(few) == 80
+
+
+def test_merge_spreads_tasks_that_one_branch_added(spark):
+    """Made-up tasks that differ only in their ids, so a shuffle packs them into very few bytes."""
+    rows = lambda a, b: spark.range(a, b).select(*[F.col("id") if f.name == "id" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.TASKS])
+    merged, _ = merge.merge_tasks(rows(0, 100), rows(0, 20_000), rows(0, 100), 20_000)
+    sizes = merged.where("id >= 100").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 19_900 and max(r["count"] for r in sizes) < 19_900 / 4
