@@ -107,3 +107,13 @@ def test_merge_spreads_tasks_that_one_branch_added(spark):
     merged, _ = merge.merge_tasks(rows(0, 100), rows(0, 20_000), rows(0, 100), 20_000)
     sizes = merged.where("id >= 100").groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == 19_900 and max(r["count"] for r in sizes) < 19_900 / 4
+
+
+def test_sync_matches_lines_without_moving_their_texts(spark, data_dir, monkeypatch):
+    ranked, rank = [], merge.rank_within_groups
+    monkeypatch.setattr(merge, "rank_within_groups", lambda df, *args: ranked.append(df.columns) or rank(df, *args))
+    ws = load_workspace(spark, f"{data_dir}/sf0.001")
+    lines = format_todotxt(ws["tasks"], ws["task_topics"], ws["topics"]).select(F.col("id").alias("line_no"), "line")
+    done = merge.sync_todotxt(ws, lines, DEFAULT_RUN)
+    assert done.lists["unlisted"].isEmpty()
+    assert len(ranked) == 2 and not any({"content", "line", "topics"} & set(columns) for columns in ranked)
