@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from taskmill.functions.dates import task_day
 from taskmill.functions.text import is_blank
 from taskmill.operators import changes as ch
-from taskmill.operators.keys import rank_within_groups, sorted_parts
+from taskmill.operators.keys import rank_within_groups, sorted_parts, spread
 from taskmill.operators.query import is_incomplete
 
 
@@ -29,8 +29,12 @@ def status_events(tasks: DataFrame, change_requests: DataFrame) -> DataFrame:
         F.col("task_id").alias("id"), "seq", F.col("requested_at").alias("at"),
         F.when(F.col("op") == "done", F.lit("DONE")).otherwise(F.col("status")).alias("status"))
     updates = ch.requests_for(change_requests, "update").where(F.col("status").isNotNull())
-    patched = ch.select_tasks(updates, tasks).select(F.col("_tid").alias("id"), "seq", F.col("requested_at").alias("at"), "status")
-    return single.unionByName(patched).join(tasks.select("id").distinct(), "id", "left_semi")
+    event = [F.col("_tid").alias("id"), "seq", F.col("requested_at").alias("at"), "status"]
+    by_id = single.unionByName(ch.select_tasks(updates.where("task_id IS NOT NULL"), tasks).select(*event))
+    # Only these may name a task that does not exist; a title is found in the tasks.
+    known = spread(tasks.select("id"), "id").join(by_id.select("id").distinct(), "id")
+    by_title = ch.select_tasks(updates.where("task_id IS NULL"), tasks.where("id IS NOT NULL")).select(*event)
+    return by_id.join(known, "id", "left_semi").unionByName(by_title)
 
 
 def status_history(tasks: DataFrame, change_requests: DataFrame) -> DataFrame:
@@ -39,27 +43,28 @@ def status_history(tasks: DataFrame, change_requests: DataFrame) -> DataFrame:
     Period 1 has the status stored in ``tasks`` and no start; the last period has no end.
     """
     events = status_events(tasks, change_requests).checkpoint()
-    named = events.select("id").distinct()
-    stored = tasks.select("id", "status")
+    named = events.select("id").distinct().withColumn("named", F.lit(True))
+    # A semi or anti join would be moved below the spread and undo it.
+    stored = spread(tasks.select("id", "status"), "id").join(named, "id", "left")
     never = F.lit(None).cast("timestamp_ntz")
-    quiet = stored.join(named, "id", "left_anti").select("id", F.lit(1).alias("period"), "status", never.alias("valid_from"),
+    quiet = stored.where("named IS NULL").select("id", F.lit(1).alias("period"), "status", never.alias("valid_from"),
                                                          never.alias("valid_to"))
     # The stored status comes before all events.
-    first = stored.join(named, "id", "left_semi").select("id", F.lit(None).cast("long").alias("seq"), never.alias("at"), "status")
+    first = stored.where("named").select("id", F.lit(None).cast("long").alias("seq"), never.alias("at"), "status")
     order = [F.asc_nulls_first("seq")]
-    rows = sorted_parts(first.unionByName(events), ["id", *order])
+    rows = spread(sorted_parts(first.unionByName(events), ["id", *order]), "_part", "id")
 
     inside = Window.partitionBy("_part", "id").orderBy("_mono")
     parts = rows.groupBy("_part", "id").agg(F.max("at").alias("latest"), F.max_by(F.struct("status"), "_mono").alias("last"))
     earlier = Window.partitionBy("id").orderBy("_part")
-    parts = parts.select("_part", "id", F.max("latest").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("latest"),
+    parts = spread(parts, "id").select("_part", "id", F.max("latest").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("latest"),
                          F.lag("last").over(earlier).alias("last"))
     local = rows.select("*", F.max("at").over(inside).alias("so_far"), F.lag(F.struct("status")).over(inside).alias("before"))
     known = local.join(parts, ["_part", "id"]).select(
         "id", "seq", "status", F.greatest("so_far", "latest").alias("valid_from"), F.coalesce("before", "last").alias("before"))
     starts = known.where(F.col("before").isNull() | ~F.col("status").eqNullSafe(F.col("before.status")))
-    periods = rank_within_groups(starts.select("id", "seq", "status", "valid_from"), "id", order, "period").select(
-        "id", F.col("period").cast("int").alias("period"), "status", "valid_from")
+    periods = spread(rank_within_groups(starts.select("id", "seq", "status", "valid_from"), "id", order, "period").select(
+        "id", F.col("period").cast("int").alias("period"), "status", "valid_from"), "id", "period")
     ends = periods.select("id", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
     return quiet.unionByName(periods.join(ends, ["id", "period"], "left"))
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from taskmill import schema
 from taskmill.operators import audit, history, loading, review, upkeep
@@ -198,3 +199,21 @@ def test_swapped_snapshots_swap_the_result(spark, data_dir):
     swapped = review.file_churn(ws["tasks_before"], ws["tasks"], ws["files"])
     assert rows_of(swapped) == as_bag((r.file_id, r.path, r.count_after, r.count_before, -r.change, r.pos) for r in churn)
     assert len({r.pos for r in churn}) < len(churn)
+
+
+def many_tasks(spark, count: int):
+    """Tasks that differ only in their ids, so a shuffle packs them into very few bytes."""
+    stored = spark.createDataFrame([task(0, created_at="2026-01-01")], schema.TASKS)
+    return spark.range(count).withColumnRenamed("id", "_id").crossJoin(stored).withColumn("id", F.col("_id")).select(*schema.TASK_COLUMNS)
+
+
+def one_request(spark):
+    row = dict.fromkeys(schema.CHANGE_REQUESTS.names) | {"seq": 1, "requested_at": BEFORE, "op": "done", "task_id": 5}
+    return spark.createDataFrame([tuple(row.values())], schema.CHANGE_REQUESTS)
+
+
+def test_histories_of_quiet_tasks_stay_spread_over_tasks_of_spark(spark):
+    periods = history.status_history(many_tasks(spark, 20_000), one_request(spark))
+    assert periods.count() == 20_001
+    largest = periods.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 20_000 / 4
