@@ -76,8 +76,7 @@ def backlog_history(tasks: DataFrame, change_requests: DataFrame, history: DataF
     """
     dated = tasks.select("id", task_day("created_at").alias("born")).where("born IS NOT NULL")
     began = F.to_date("valid_from").alias("began")
-    periods = history.join(dated, "id").select("id", "period", "status", "born", began, F.to_date("valid_to").alias("ended"))
-    after_done = history.where("status = 'DONE'").select("id", (F.col("period") + 1).alias("period"), F.lit(1).alias("again"))
+    periods = history.join(spread(dated, "id"), "id").select("status", "born", began, F.to_date("valid_to").alias("ended"))
     one, none = F.lit(1), F.lit(0)
 
     def moves(rows: DataFrame, day, **counts) -> DataFrame:
@@ -86,11 +85,11 @@ def backlog_history(tasks: DataFrame, change_requests: DataFrame, history: DataF
     # A period is a task's latest one from the day it begins to the day before the next begins.
     opened = F.greatest("born", "began")  # skips NULLs
     waiting = periods.where(is_incomplete()).where(F.col("ended").isNull() | (opened < F.col("ended")))
-    begun = periods.where("began IS NOT NULL")
+    done = periods.where("status = 'DONE'")
     changes = (
         moves(dated, F.col("born"), created=one)
-        .unionByName(moves(begun.where("status = 'DONE'"), F.col("began"), finished=one))
-        .unionByName(moves(begun.join(after_done, ["id", "period"]), F.col("began"), reopened=one))
+        .unionByName(moves(done.where("began IS NOT NULL"), F.col("began"), finished=one))
+        .unionByName(moves(done.where("ended IS NOT NULL"), F.col("ended"), reopened=one))
         .unionByName(moves(waiting, opened, open=one))
         .unionByName(moves(waiting.where("ended IS NOT NULL"), F.col("ended"), open=F.lit(-1)))
     )

@@ -217,3 +217,12 @@ def test_histories_of_quiet_tasks_stay_spread_over_tasks_of_spark(spark):
     assert periods.count() == 20_001
     largest = periods.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 20_000 / 4
+
+
+def test_backlog_meets_the_history_spread_by_task(spark):
+    tasks, log = many_tasks(spark, 100), one_request(spark)
+    periods = history.status_history(tasks, log).checkpoint()
+    days = history.backlog_history(tasks, log, periods)
+    assert [tuple(r)[1:] for r in days.collect()] == [(0, 1, 0, 99)]
+    # Partitions dealt out by number are not merged by their size in bytes.
+    assert "REPARTITION_BY_NUM" in days._jdf.queryExecution().executedPlan().toString()
