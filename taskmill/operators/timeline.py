@@ -239,7 +239,7 @@ def apply_log(ws: Workspace, log: DataFrame, run: RunSettings) -> ch.ChangeOutco
     before, unassign = ws["users"], F.coalesce(F.col("unassign"), F.lit(False))
     made = ch.create_tasks(ws, log, run)
     created = made.extra["created"].join(log.select("seq", _user_or_actor().alias("owner")), "seq").checkpoint()
-    tasks = made.workspace["tasks"].checkpoint()
+    tasks = made.workspace["tasks"]
 
     born = tasks.select(F.col("id").alias("task_id"), "title", "user_id").join(
         created.select(F.col("id").alias("task_id"), "seq", "owner"), "task_id", "left").withColumn("seq", F.coalesce("seq", F.lit(START))).checkpoint()

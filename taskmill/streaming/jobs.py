@@ -32,9 +32,9 @@ from taskmill.functions.dates import ntz_literal
 from taskmill.operators import loading as ld
 from taskmill.operators import stats as st
 from taskmill.operators.keys import max_id
-from taskmill.plans.replay import ops_present, replay, touched_tables
+from taskmill.plans.replay import ops_present, plan_replay, touched_tables
 from taskmill.schema import TASK_COLUMNS
-from taskmill.session import DEFAULT_RUN, RunSettings, fresh_dir
+from taskmill.session import DEFAULT_RUN, RunSettings, fresh_dir, saved
 from taskmill.sources.tables import Workspace, load_workspace, read_table
 
 
@@ -257,7 +257,7 @@ def change_requests_stream(
     """Apply change requests as they arrive; returns every request rejected so far with its reason.
 
     Each batch reads the current workspace, applies its requests with
-    ``replay`` and writes new versions of only the tables its ops can change
+    ``plan_replay`` and writes new versions of only the tables its ops can change
     (a batch of tag requests rewrites the topic tables, not the tasks). A
     manifest partition, written last, records for each rewritten table the
     folder of its new version; the current workspace takes every table from
@@ -270,7 +270,8 @@ def change_requests_stream(
         applied = _try_read(spark, f"{out}/applied")
         if applied is not None:
             batch = batch.join(applied.where(F.col("batch") < batch_id).select("seq"), "seq", "left_anti").select(*batch.columns)
-        final, rejected = replay(changed_workspace(spark, root, out, batch_id), batch, run)
+        batch = saved(batch, "change-batch")  # a batch has no columns to leave out, so each look at it would read all of them
+        final, rejected = plan_replay(changed_workspace(spark, root, out, batch_id), batch, run)
         folder = f"{out}/versions/{batch_id}"
         changed = touched_tables(ops_present(batch))
         for name in changed:

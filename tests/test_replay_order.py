@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from taskmill import schema
-from taskmill.plans.replay import replay
-from taskmill.session import RunSettings
+from taskmill.plans.replay import plan_replay, replay
+from taskmill.session import RunSettings, checkpoint_root
 from taskmill.sources.tables import Workspace
 
 T0 = dt.datetime(2026, 1, 1)
@@ -184,3 +186,15 @@ def test_batches_end_anywhere(spark):
         ws, bad = replay(ws, _log(spark, part), RUN)
         rejected = bad if rejected is None else rejected.unionByName(bad)
     _check(ws, rejected, requests)
+
+
+def test_planned_replay_stores_no_task_texts(spark):
+    """Only what many steps share is stored, not whole tables that the caller writes anyway."""
+    stored = lambda: sum(f.stat().st_size for f in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*") if f.is_file())
+    ws, size = _workspace(spark), 4_000_000
+    text = random.Random(4).randbytes(size // 2).hex()
+    ws = ws.replace(tasks=ws["tasks"].withColumn("content", F.when(F.col("id") == 10, F.lit(text)).otherwise(F.col("content"))))
+    before = stored()
+    final, _ = plan_replay(ws, _log(spark, [{"seq": 1, "op": "done", "task_id": 10}]), RUN)
+    assert stored() - before < size / 4
+    assert {r.id: (r.status, r.n) for r in final["tasks"].select("id", "status", F.length("content").alias("n")).collect()}[10] == ("DONE", size)
