@@ -48,28 +48,23 @@ def dangling_references(ws) -> DataFrame:
     return out
 
 
-GROUP_KEY = ["file_id", "line_start", "line_end", "content"]
-
-
 def duplicate_tasks(tasks: DataFrame) -> DataFrame:
     """Tasks that repeat another task's file, lines and content: ``id, keep_id, copies``.
 
     Groups are aggregated first (partial aggregates absorb a group holding many
-    copies), then the groups of two or more are joined back to their members
-    with NULL-safe equality on the key.
+    copies), then the groups of two or more are joined back to their members.
+    A digest stands for the file, lines and content, so no texts are shuffled.
     """
-    located = tasks.where(F.col("file_id").isNotNull()).select("id", *GROUP_KEY)
+    part = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("-"))
+    content = F.coalesce(F.concat(F.lit("="), "content"), F.lit(""))
+    digest = F.unhex(F.sha2(F.concat_ws(":", part("file_id"), part("line_start"), part("line_end"), content), 256))
+    located = tasks.where(F.col("file_id").isNotNull()).select("id", digest.alias("_digest"))
     groups = (
-        located.groupBy(*GROUP_KEY)
+        located.groupBy("_digest")
         .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select(*[F.col(c).alias(f"_g_{c}") for c in GROUP_KEY], "keep_id", "copies")
     )
-    cond = None
-    for c in GROUP_KEY:
-        term = located[c].eqNullSafe(groups[f"_g_{c}"])
-        cond = term if cond is None else cond & term
-    return located.join(groups, cond).select("id", "keep_id", "copies")
+    return located.join(groups, "_digest").select("id", "keep_id", "copies")
 
 
 _TASK_SETS = {

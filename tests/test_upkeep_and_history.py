@@ -226,3 +226,22 @@ def test_backlog_meets_the_history_spread_by_task(spark):
     assert [tuple(r)[1:] for r in days.collect()] == [(0, 1, 0, 99)]
     # Partitions dealt out by number are not merged by their size in bytes.
     assert "REPARTITION_BY_NUM" in days._jdf.queryExecution().executedPlan().toString()
+
+
+def test_upkeep_leaves_tasks_where_they_are(spark):
+    """The few tasks that a rescan or repair changes are sent to the table; its texts are not shuffled."""
+    tasks = [task(1, "here", 1, 5), task(2, "x", 1, 3, user_id=3), task(3, "x", 1, 3, user_id=2), task(4, "y", 9, user_id=8), task(5, user_id=1)]
+    ws = workspace(spark, tasks=tasks, files=[(1, "a.py", None, BEFORE)], source_files=[source("a.py", "# TODO: here\n")],
+                   users=[(i, name, BEFORE, None) for i, name in ((1, "ann"), (2, "bob"), (3, "bob"))])
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as in sessions that go by measured sizes
+    try:
+        for job in (lambda: upkeep.rescan_tasks(ws, ws["source_files"], DEFAULT_RUN), lambda: upkeep.repair_workspace(ws, DEFAULT_RUN)):
+            after = job().workspace["tasks"]
+            plan = after._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    finally:
+        spark.conf.set(name, before)
+    assert {r.id: (r.user_id, r.file_id, r.updated_at) for r in after.collect()} == {
+        1: (None, 1, BEFORE), 2: (2, 1, NOW), 4: (None, None, NOW), 5: (1, None, BEFORE)}
