@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskmill.functions.dates import ntz_literal
-from taskmill.operators.keys import shuffle_partitions
+from taskmill.operators.keys import sent_if_few, shuffle_partitions, spread
 from taskmill.operators.query import is_incomplete
 from taskmill.operators.upkeep import Upkeep
 from taskmill.schema import TASK_COLUMNS
@@ -70,25 +70,28 @@ def share_out(
     )
     seats, sizes = _seats(followers)
     first = options.groupBy("id").agg(F.min_by("topic_id", F.xxhash64("id", "topic_id")).alias("topic_id"))
-    shares = saved(first.join(sizes, "topic_id").withColumn("place", _drawn(F.col("n"), 0)).join(
-        seats, ["topic_id", "place"]).select("id", "user_id"), "share-round")
+    shares = first.join(sizes, "topic_id").withColumn("place", _drawn(F.col("n"), 0)).join(
+        seats, ["topic_id", "place"]).select("id", "user_id", F.col("topic_id").alias("_first"))
+    # One row per task and topic with the task's owner of the round; one row of each task is marked to count it once.
+    held = options.join(shares, "id").select("id", "topic_id", "user_id", (F.col("topic_id") == F.col("_first")).alias("once"))
+    held = saved(spread(held, "id"), "share-round")
 
     turn = 0
     while True:
         turn += 1
-        given = shares.groupBy("user_id").agg(F.count(F.lit(1)).alias("given"))
-        loads = people.join(given, "user_id", "left").select(
-            "user_id", (F.col("owned") + F.coalesce("given", F.lit(0))).alias("load")).checkpoint()
+        given = held.where("once").groupBy("user_id").agg(F.count(F.lit(1)).alias("given"))
+        loads = sent_if_few(people.join(given, "user_id", "left").select(
+            "user_id", (F.col("owned") + F.coalesce("given", F.lit(0))).alias("load")).checkpoint())
         room = followers.join(loads, "user_id")
-        lowest = room.groupBy("topic_id").agg(F.min("load").alias("low"))
+        lowest = sent_if_few(room.groupBy("topic_id").agg(F.min("load").alias("low")).checkpoint())
         too_busy = F.col("load") * 100 > F.col("low") * (100 + percent) + 100 * slack
         unfair = (
-            shares.join(loads, "user_id").join(options, "id").join(lowest, "topic_id").where(too_busy)
+            held.join(loads, "user_id").join(lowest, "topic_id").where(too_busy)
             .groupBy("id", "user_id", "load").agg(F.min(F.struct("low", F.xxhash64("id", "topic_id", F.lit(turn)), "topic_id")).alias("to"))
             .select("id", "user_id", "load", "to.topic_id", "to.low").checkpoint()
         )
         if unfair.isEmpty():
-            return shares
+            return held.where("once").select("id", "user_id")
         # Whoever is at most half-way between a topic's least busy follower and its busy ones may be asked.
         limits = unfair.groupBy("topic_id").agg(((F.avg("load") + F.min("low")) / 2).alias("limit"))
         seats, sizes = _seats(room.join(limits, "topic_id").where("load <= limit").select(
@@ -101,8 +104,10 @@ def share_out(
         # Half of the gap may leave the one and half may reach the other, so neither overshoots.
         leaving = _place(asked.checkpoint(), "user_id", "id", "leaves").where("2 * leaves <= gap")
         moves = _place(leaving.checkpoint(), "new_user", "id", "arrives").where("2 * arrives <= gap").select("id", "new_user")
+        moves = sent_if_few(moves.checkpoint())
         # With a checkpoint the guessed size of the joins would grow from round to round, until planning takes minutes.
-        shares = saved(shares.join(moves, "id", "left").select("id", F.coalesce("new_user", "user_id").alias("user_id")), "share-round")
+        held = saved(held.join(moves, "id", "left").select(
+            "id", "topic_id", F.coalesce("new_user", "user_id").alias("user_id"), "once"), "share-round")
 
 
 def share_out_tasks(ws: Workspace, run: RunSettings) -> Upkeep:
@@ -115,10 +120,11 @@ def share_out_tasks(ws: Workspace, run: RunSettings) -> Upkeep:
     tasks = ws["tasks"]
     shares = share_out(tasks, ws["task_topics"], ws["user_topics"], ws["users"])
     owner = shares.select("id", F.col("user_id").alias("_owner"))
-    # Only a task without an owner can be given, even if its id occurs again on an owned one.
-    free = is_incomplete() & F.col("user_id").isNull() & F.col("_owner").isNotNull()
-    values = {"user_id": F.when(free, F.col("_owner")).otherwise(F.col("user_id")),
-              "updated_at": F.when(free, ntz_literal(run.as_of)).otherwise(F.col("updated_at"))}
-    after = tasks.join(owner, "id", "left").select(*[values.get(c, F.col(c)).alias(c) for c in TASK_COLUMNS])
-    unclaimed = tasks.where(is_incomplete() & F.col("user_id").isNull()).join(shares, "id", "left_anti")
+    # Only an open task without an owner can be given, so only those meet the shares; the others stay where they are.
+    free = F.coalesce(is_incomplete(), F.lit(False)) & F.col("user_id").isNull()
+    values = {"user_id": F.col("_owner"),
+              "updated_at": F.when(F.col("_owner").isNotNull(), ntz_literal(run.as_of)).otherwise(F.col("updated_at"))}
+    shared = tasks.where(free).join(owner, "id", "left").select(*[values.get(c, F.col(c)).alias(c) for c in TASK_COLUMNS])
+    after = tasks.where(~free).select(*TASK_COLUMNS).unionByName(shared)
+    unclaimed = tasks.where(free).join(shares, "id", "left_anti")
     return Upkeep(ws.replace(tasks=after), ["tasks"], {"shares": shares, "unclaimed": unclaimed.select("id", "title", "content")})

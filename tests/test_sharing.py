@@ -75,3 +75,13 @@ def test_empty_tables_share_nothing(spark):
 def test_given_tables(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     check_shares(load_workspace(spark, root), share_out_job(spark, root).collect())
+
+
+def test_owned_and_done_tasks_are_not_shuffled(spark):
+    """Only open tasks without an owner meet the shares; the texts of all others stay where they are."""
+    tasks = [(1, None, "TODO"), (2, 5, "TODO"), (3, None, "DONE"), (4, None, None)]
+    ws = _workspace(spark, tasks, [(1, 1)], [(1, 1)], [1])
+    after = share_out_tasks(ws, DEFAULT_RUN).workspace["tasks"]
+    plan = after._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and sorted("Join" in plan.children().apply(i).toString() for i in range(2)) == [False, True]
+    assert {r.id: r.user_id for r in after.collect()} == {1: 1, 2: 5, 3: None, 4: None}
